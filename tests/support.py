@@ -66,16 +66,36 @@ def normalise(rows):
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-8, abs_tol=1e-9)
+    return x == y
+
+
+def _pair_leftovers(left: list, right: list) -> tuple[list, list]:
+    """Match rows that differ only by floating-point noise."""
+    right = list(right)
+    unmatched = []
+    for row in left:
+        for i, other in enumerate(right):
+            if len(row) == len(other) and all(_close(x, y) for x, y in zip(row, other)):
+                del right[i]
+                break
+        else:
+            unmatched.append(row)
+    return unmatched, right
+
+
 def assert_same(df: DataFrame, root: str, sql: str, expect_rows: bool = True):
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(root, sql)
     assert s_cols == d_cols, (s_cols, d_cols)
     a, b = normalise(s_rows), normalise(d_rows)
     if a != b:
-        only_s = list((a - b).elements())[:5]
-        only_d = list((b - a).elements())[:5]
-        raise AssertionError(f"{len(s_rows)} vs {len(d_rows)} rows; spark only {only_s}; "
-                             f"duckdb only {only_d}")
+        only_s, only_d = _pair_leftovers(list((a - b).elements()), list((b - a).elements()))
+        if only_s or only_d:
+            raise AssertionError(f"{len(s_rows)} vs {len(d_rows)} rows; spark only "
+                                 f"{only_s[:5]}; duckdb only {only_d[:5]}")
     if expect_rows:
         assert s_rows, "no rows to compare"
     return len(s_rows)
