@@ -99,33 +99,36 @@ def trailing_windows(health: DataFrame, short: int = 300, long: int = 960) -> Da
 
 
 def heartbeat_keep(series: DataFrame, heartbeat: int = HEARTBEAT_SECONDS,
-                   keys=("host", "key")) -> DataFrame:
+                   keys=("host", "key"), order=("clock",)) -> DataFrame:
     """Keep a sample when its value differs from the last kept one or ``heartbeat``
-    seconds have passed since the last kept one.
+    seconds (of ``clock``) have passed since the last kept one.
 
     A change of value always keeps the sample, so runs of equal values are
     independent: each run's first sample is kept and the heartbeat rule is folded
-    over the run's sorted clocks with ``aggregate``, inside the JVM.  Run
-    boundaries are found with time-chunked windows; one run's clocks are held
-    together, which is bounded by how long a value stays unchanged.
+    over the run's sorted samples with ``aggregate``, inside the JVM.  Run
+    boundaries are found with time-chunked windows; one run's sample times are
+    held together, which is bounded by how long a value stays unchanged.
     """
-    keys = list(keys)
-    rows = with_previous(series, keys, ["clock"], ["value"], day_chunk("clock"))
+    keys, order = list(keys), list(order)
+    rows = with_previous(series, keys, order, ["value"], day_chunk("clock"))
     starts = F.col("prev").isNull() | (F.col("prev.value") != F.col("value"))
-    rows = rows.withColumn("_run_start", F.when(starts, F.col("clock"))).drop("prev")
-    runs = with_last_non_null(rows, keys, ["clock"], ["_run_start"], day_chunk("clock"))
+    rows = rows.withColumn("_run_start", F.when(starts, F.struct(*order))).drop("prev")
+    runs = with_last_non_null(rows, keys, order, ["_run_start"], day_chunk("clock"))
     runs = runs.withColumn("_run", F.coalesce("_run_start", F.col("prev__run_start.value")))
+    point_type = "array<struct<" + ",".join(
+        f"{c}:{dict(runs.dtypes)[c]}" for c in order) + ">>"
     folded = runs.groupBy(*keys, "_run").agg(
         F.first("value").alias("value"),
         F.aggregate(
-            F.array_sort(F.collect_list("clock")),
-            F.struct(F.array().cast("array<bigint>").alias("kept"),
+            F.array_sort(F.collect_list(F.struct(*order))),
+            F.struct(F.array().cast(point_type).alias("kept"),
                      F.lit(None).cast("bigint").alias("last")),
-            lambda acc, c: F.when(acc["last"].isNull() | (c - acc["last"] >= heartbeat),
-                                  F.struct(F.array_append(acc["kept"], c).alias("kept"),
-                                           c.alias("last")))
+            lambda acc, p: F.when(acc["last"].isNull() | (p["clock"] - acc["last"] >= heartbeat),
+                                  F.struct(F.array_append(acc["kept"], p).alias("kept"),
+                                           p["clock"].alias("last")))
             .otherwise(acc))["kept"].alias("kept"))
-    return folded.select(*keys, F.explode("kept").alias("clock"), "value")
+    return folded.select(*keys, F.explode("kept").alias("_p"), "value") \
+        .select(*keys, *[F.col(f"_p.{c}").alias(c) for c in order], "value")
 
 
 def scope_version_series(polls: DataFrame) -> DataFrame:
