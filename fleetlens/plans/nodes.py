@@ -40,9 +40,10 @@ def _reachable_members() -> F.Column:
         F.size(F.filter("members", lambda m: F.coalesce(m["reachable"], F.lit(False)))))
 
 
-def node_health(polls: DataFrame) -> DataFrame:
+def node_health(polls: DataFrame, keep=()) -> DataFrame:
     """Health numbers per probe.  A failed probe (error set) has only monitoring
-    state 0 and its cleaned error; a good one has monitoring state 1."""
+    state 0 and its cleaned error; a good one has monitoring state 1.  Columns
+    named in ``keep`` are passed through."""
     good = F.col("error").isNull()
     visible = _visible_members()
     return polls.select(
@@ -56,7 +57,8 @@ def node_health(polls: DataFrame) -> DataFrame:
         F.when(good, visible).cast("int").alias("visible_members"),
         F.when(good, visible - _reachable_members()).cast("int").alias("failed_members"),
         F.when(good, 1).otherwise(0).cast("int").alias("monitoring_state"),
-        F.when(good, F.lit("")).otherwise(clean_error_text("error")).alias("monitoring_error"))
+        F.when(good, F.lit("")).otherwise(clean_error_text("error")).alias("monitoring_error"),
+        *keep)
 
 
 def label_states(health: DataFrame) -> DataFrame:

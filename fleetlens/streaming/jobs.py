@@ -372,3 +372,112 @@ def start_session_reports_stream(sessions: DataFrame, locks: DataFrame, out: str
 
 def read_session_reports(spark: SparkSession, out: str) -> DataFrame:
     return read_appended(spark, out, REPORT_SCHEMA)
+
+
+# ------------------------------------------------------------ alerting
+
+PROBLEM_SCHEMA = ("host string, rule string, start bigint, end bigint, priority string, "
+                  "team string, suppressed boolean")
+PROBLEM_OUT = PROBLEM_SCHEMA + ", _deleted boolean, _seq bigint"
+
+
+def _alert_state(rules, no_data: int, short: int, long: int):
+    meta = {r.name: r for r in rules}
+    gate = "monitoring_broken"
+
+    def step(key, frames, state):
+        host = key[0]
+        if _is_tick(host):
+            return
+        st = load_state(state, {"last": None, "recent": [], "prev_visible": None,
+                                "prev_config": None, "open": {}, "gate_at_last": False,
+                                "silence_open": None, "buf": []})
+        buf = {r[0]: r for r in map(tuple, st["buf"])}
+        for pdf in frames:
+            cols = pdf[["clock", "state", "visible_members", "failed_members",
+                        "monitoring_state", "config"]]
+            for r in cols.itertuples(index=False, name=None):
+                buf[int(r[0])] = (int(r[0]), *[None if pd.isna(v) else
+                                               (v if isinstance(v, str) else int(v))
+                                               for v in r[1:]])
+        wm = state.getCurrentWatermarkMs()
+        ready = [buf[c] for c in sorted(buf) if c * 1000 <= wm]
+        rest = [buf[c] for c in sorted(buf) if c * 1000 > wm]
+        out = []
+
+        def emit(rule, start, end, suppressed):
+            r = meta[rule]
+            out.append((host, rule, start, end, r.priority, r.team, suppressed))
+
+        last, recent, opened = st["last"], st["recent"], st["open"]
+        for clock, h_state, visible, failed, mon, config in ready:
+            if last is not None and clock <= last:
+                continue
+            if last is not None and clock - last > no_data:
+                emit("no_node_data", last + no_data, clock, st["gate_at_last"])
+            recent = [r for r in recent if r[0] > clock - long] + [[clock, h_state, failed, mon]]
+            evals = {}
+            window = [r for r in recent if r[0] > clock - short]
+            evals[gate] = max(r[3] for r in window) == 0
+            if h_state is not None:
+                evals["agent_down"] = max(r[1] for r in window if r[1] is not None) == 0
+            if failed is not None:
+                evals["member_db_unreachable"] = min(r[2] for r in recent
+                                                     if r[2] is not None) > 0
+            if visible is not None:
+                evals["members_changed"] = (st["prev_visible"] is not None
+                                            and visible != st["prev_visible"])
+                st["prev_visible"] = visible
+            if config is not None:
+                evals["config_changed"] = (st["prev_config"] is not None
+                                           and config != st["prev_config"])
+                st["prev_config"] = config
+            for rule in [gate] + [r for r in evals if r != gate]:
+                flag = evals[rule]
+                if flag and rule not in opened:
+                    sup = rule != gate and gate in opened
+                    opened[rule] = [clock, sup]
+                    emit(rule, clock, None, sup)
+                elif not flag and rule in opened:
+                    start, sup = opened.pop(rule)
+                    emit(rule, start, clock, sup)
+            last = clock
+            st["gate_at_last"] = gate in opened
+            st["silence_open"] = None
+        if last is not None and st["silence_open"] is None and wm >= (last + no_data) * 1000:
+            st["silence_open"] = last + no_data
+            emit("no_node_data", last + no_data, None, st["gate_at_last"])
+        st.update(last=last, recent=recent, open=opened, buf=[list(r) for r in rest])
+        save_state(state, st)
+        wake = [r[0] * 1000 for r in rest]
+        if last is not None and st["silence_open"] is None:
+            wake.append((last + no_data) * 1000 - 1)
+        if wake:
+            state.setTimeoutTimestamp(min(wake))
+        frame = pd.DataFrame(out, columns=["host", "rule", "start", "end", "priority", "team",
+                                           "suppressed"]).astype({"end": "Int64"})
+        frame["_deleted"] = False
+        frame["_seq"] = range(len(frame))
+        yield frame
+    return step
+
+
+def start_alert_stream(polls: DataFrame, out: str, checkpoint: str, trigger: dict):
+    """The six cluster rules evaluated per host as probe results arrive; problems
+    are upserted by host, rule and start, with dependency suppression."""
+    from fleetlens.plans.alerts import (
+        FAILED_MEMBER_WINDOW, NO_DATA_SECONDS as SILENCE, RULES, STATE_WINDOW,
+    )
+    from fleetlens.plans.nodes import node_health
+    health = node_health(polls, keep=("config",))
+    rows = with_event_time(health).select(
+        "host", "clock", "state", "visible_members", "failed_members", "monitoring_state",
+        "config", EVENT_TS)
+    problems = rows.groupBy("host").applyInPandasWithState(
+        _alert_state(RULES, SILENCE, STATE_WINDOW, FAILED_MEMBER_WINDOW), PROBLEM_OUT,
+        "s string", "append", GroupStateTimeout.EventTimeTimeout)
+    return [_start(problems, out, checkpoint, trigger)]
+
+
+def read_problems(spark: SparkSession, out: str) -> DataFrame:
+    return read_upserted(spark, out, PROBLEM_SCHEMA, ["host", "rule", "start"])

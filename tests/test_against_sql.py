@@ -13,7 +13,7 @@ JOBS = catalog_jobs()
 
 
 @pytest.mark.parametrize("name", available())
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_job_matches_sql(spark, name, scale):
     from conftest import data_root
     root = f"{data_root()}/{scale}"
