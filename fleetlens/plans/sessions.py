@@ -33,13 +33,25 @@ def distinct_sessions(raw: DataFrame) -> DataFrame:
     return raw.repartition(*SCOPE).dropDuplicates(["host", "snapshot_ts", "pid"])
 
 
-def load_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_sessions(read_table(spark, root, "activity_snapshots"))
+def load_sessions(spark: SparkSession, root: str, where: F.Column | None = None) -> DataFrame:
+    """Distinct sessions of the folder, optionally only rows matching ``where``.
+
+    Copies of a reading are identical rows, so filtering before de-duplication
+    gives the same rows; it lets the predicate reach the Parquet scan and keeps
+    filtered-out rows out of the shuffle.
+    """
+    raw = read_table(spark, root, "activity_snapshots")
+    if where is not None:
+        raw = raw.filter(where)
+    return distinct_sessions(raw)
+
+
+NOT_IDLE = F.col("state").isNotNull() & (F.col("state") != "idle")
 
 
 def not_idle(sessions: DataFrame) -> DataFrame:
     """Sessions whose state is known and not exactly 'idle'."""
-    return sessions.filter(F.col("state").isNotNull() & (F.col("state") != "idle"))
+    return sessions.filter(NOT_IDLE)
 
 
 def runtime(col: str = "query_start") -> F.Column:
@@ -76,9 +88,12 @@ def is_utility_statement(query: F.Column) -> F.Column:
     return starts_with_any(query, UTILITY_PREFIXES)
 
 
+def counted_statement(query: F.Column = F.col("query")) -> F.Column:
+    return query.isNotNull() & (query != "") & ~is_utility_statement(query)
+
+
 def measure_query_load(sessions: DataFrame) -> DataFrame:
-    rows = sessions.filter(F.col("query").isNotNull() & (F.col("query") != "")
-                           & ~is_utility_statement(F.col("query")))
+    rows = sessions.filter(counted_statement())
     micros = F.unix_micros("snapshot_ts") - F.unix_micros("query_start")
     out = rows.groupBy(*SCOPE, "query", "datname", "application_name", "state").agg(
         (F.sum(micros) / F.lit(1_000_000.0)).alias("duration_s"),
@@ -157,12 +172,12 @@ def runtime_quantiles(sessions: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def active_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Full rows of sessions whose state is known and not idle, per snapshot."""
-    return find_active_sessions(load_sessions(spark, root))
+    return find_active_sessions(load_sessions(spark, root, NOT_IDLE))
 
 
 def wait_report(spark: SparkSession, root: str) -> DataFrame:
     """Non-idle sessions of every snapshot with runtime and wait event, longest first."""
-    return build_wait_report(load_sessions(spark, root))
+    return build_wait_report(load_sessions(spark, root, NOT_IDLE))
 
 
 def connection_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -178,12 +193,13 @@ def session_count(spark: SparkSession, root: str) -> DataFrame:
 def query_load(spark: SparkSession, root: str) -> DataFrame:
     """Session count and summed age per exact statement text, database, application
     and state in every snapshot, utility statements left out."""
-    return measure_query_load(load_sessions(spark, root))
+    return measure_query_load(load_sessions(spark, root, counted_statement()))
 
 
 def running_statements(spark: SparkSession, root: str) -> DataFrame:
     """Sessions running data or schema statements of six kinds, in any state."""
-    return find_running_statements(load_sessions(spark, root))
+    return find_running_statements(
+        load_sessions(spark, root, starts_with_any("query", COLLECTED_VERBS)))
 
 
 def session_export(spark: SparkSession, root: str) -> DataFrame:
@@ -193,7 +209,7 @@ def session_export(spark: SparkSession, root: str) -> DataFrame:
 
 def long_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Sessions whose transaction or active query is older than five hours."""
-    return find_long_transactions(load_sessions(spark, root))
+    return find_long_transactions(load_sessions(spark, root, F.col("state").isNotNull()))
 
 
 def connection_saturation(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +219,8 @@ def connection_saturation(spark: SparkSession, root: str) -> DataFrame:
 
 def active_runtime_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate runtime quantiles of active sessions per host and hour."""
-    return runtime_quantiles(load_sessions(spark, root))
+    return runtime_quantiles(load_sessions(
+        spark, root, (F.col("state") == "active") & F.col("query_start").isNotNull()))
 
 
 JOBS = ["active_sessions", "wait_report", "connection_counts", "session_count", "query_load",

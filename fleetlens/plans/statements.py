@@ -28,8 +28,16 @@ def distinct_statements(raw: DataFrame) -> DataFrame:
     return raw.repartition(*SCOPE).dropDuplicates([*SCOPE, "userid", "dbid", "queryid"])
 
 
-def load_statements(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_statements(read_table(spark, root, "statement_snapshots"))
+def load_statements(spark: SparkSession, root: str, where: F.Column | None = None) -> DataFrame:
+    """Distinct statement readings; ``where`` is applied before de-duplication,
+    which is safe because copies are identical rows."""
+    raw = read_table(spark, root, "statement_snapshots")
+    if where is not None:
+        raw = raw.filter(where)
+    return distinct_statements(raw)
+
+
+NOT_UTILITY_TEXT = ~F.lower("query").isin(*UTILITY_TEXTS)
 
 
 def _share(total: F.Column, scope_total: F.Column) -> F.Column:
@@ -73,7 +81,7 @@ def rank_top_statements_rounded(statements: DataFrame, k: int = TOP_K) -> DataFr
 
 
 def rank_slowest_statements(statements: DataFrame, k: int = TOP_K) -> DataFrame:
-    rows = (statements.filter(~F.lower("query").isin(*UTILITY_TEXTS))
+    rows = (statements.filter(NOT_UTILITY_TEXT)
             .select(*SCOPE, "query", "total_exec_time", "calls", "mean_exec_time").distinct()
             .withColumn("_scope_total",
                         F.sum("total_exec_time").over(Window.partitionBy(*SCOPE))))
@@ -130,7 +138,7 @@ def top_statements_rounded(spark: SparkSession, root: str) -> DataFrame:
 
 def slowest_statements(spark: SparkSession, root: str) -> DataFrame:
     """Per statement snapshot, the 50 highest mean times, utility statements removed."""
-    return rank_slowest_statements(load_statements(spark, root))
+    return rank_slowest_statements(load_statements(spark, root, NOT_UTILITY_TEXT))
 
 
 def statement_deltas(spark: SparkSession, root: str) -> DataFrame:
