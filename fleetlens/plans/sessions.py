@@ -46,12 +46,13 @@ def load_sessions(spark: SparkSession, root: str, where: F.Column | None = None)
     return distinct_sessions(raw)
 
 
-NOT_IDLE = F.col("state").isNotNull() & (F.col("state") != "idle")
+def is_not_idle() -> F.Column:
+    return F.col("state").isNotNull() & (F.col("state") != "idle")
 
 
 def not_idle(sessions: DataFrame) -> DataFrame:
     """Sessions whose state is known and not exactly 'idle'."""
-    return sessions.filter(NOT_IDLE)
+    return sessions.filter(is_not_idle())
 
 
 def runtime(col: str = "query_start") -> F.Column:
@@ -88,7 +89,9 @@ def is_utility_statement(query: F.Column) -> F.Column:
     return starts_with_any(query, UTILITY_PREFIXES)
 
 
-def counted_statement(query: F.Column = F.col("query")) -> F.Column:
+def counted_statement() -> F.Column:
+    """Statement text that counts as load: known, not empty, not a utility command."""
+    query = F.col("query")
     return query.isNotNull() & (query != "") & ~is_utility_statement(query)
 
 
@@ -172,12 +175,12 @@ def runtime_quantiles(sessions: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def active_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Full rows of sessions whose state is known and not idle, per snapshot."""
-    return find_active_sessions(load_sessions(spark, root, NOT_IDLE))
+    return find_active_sessions(load_sessions(spark, root, is_not_idle()))
 
 
 def wait_report(spark: SparkSession, root: str) -> DataFrame:
     """Non-idle sessions of every snapshot with runtime and wait event, longest first."""
-    return build_wait_report(load_sessions(spark, root, NOT_IDLE))
+    return build_wait_report(load_sessions(spark, root, is_not_idle()))
 
 
 def connection_counts(spark: SparkSession, root: str) -> DataFrame:

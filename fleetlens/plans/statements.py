@@ -37,7 +37,8 @@ def load_statements(spark: SparkSession, root: str, where: F.Column | None = Non
     return distinct_statements(raw)
 
 
-NOT_UTILITY_TEXT = ~F.lower("query").isin(*UTILITY_TEXTS)
+def not_utility_text() -> F.Column:
+    return ~F.lower("query").isin(*UTILITY_TEXTS)
 
 
 def _share(total: F.Column, scope_total: F.Column) -> F.Column:
@@ -81,7 +82,7 @@ def rank_top_statements_rounded(statements: DataFrame, k: int = TOP_K) -> DataFr
 
 
 def rank_slowest_statements(statements: DataFrame, k: int = TOP_K) -> DataFrame:
-    rows = (statements.filter(NOT_UTILITY_TEXT)
+    rows = (statements.filter(not_utility_text())
             .select(*SCOPE, "query", "total_exec_time", "calls", "mean_exec_time").distinct()
             .withColumn("_scope_total",
                         F.sum("total_exec_time").over(Window.partitionBy(*SCOPE))))
@@ -138,7 +139,7 @@ def top_statements_rounded(spark: SparkSession, root: str) -> DataFrame:
 
 def slowest_statements(spark: SparkSession, root: str) -> DataFrame:
     """Per statement snapshot, the 50 highest mean times, utility statements removed."""
-    return rank_slowest_statements(load_statements(spark, root, NOT_UTILITY_TEXT))
+    return rank_slowest_statements(load_statements(spark, root, not_utility_text()))
 
 
 def statement_deltas(spark: SparkSession, root: str) -> DataFrame:
