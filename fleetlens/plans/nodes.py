@@ -101,35 +101,79 @@ def trailing_windows(health: DataFrame, short: int = 300, long: int = 960) -> Da
 
 
 def heartbeat_keep(series: DataFrame, heartbeat: int = HEARTBEAT_SECONDS,
-                   keys=("host", "key"), order=("clock",)) -> DataFrame:
+                   keys=("host", "key"), order=("clock",), chunk_seconds: int = 86400) -> DataFrame:
     """Keep a sample when its value differs from the last kept one or ``heartbeat``
     seconds (of ``clock``) have passed since the last kept one.
 
     A change of value always keeps the sample, so runs of equal values are
-    independent: each run's first sample is kept and the heartbeat rule is folded
-    over the run's sorted samples with ``aggregate``, inside the JVM.  Run
-    boundaries are found with time-chunked windows; one run's sample times are
-    held together, which is bounded by how long a value stays unchanged.
+    independent and each run's first sample is kept.  Inside a run the rule is a
+    greedy chain, which is split by time chunk without changing its result:
+
+    1. per (run, chunk), for every sample the chain could enter the chunk at (those
+       in its first ``heartbeat`` seconds and the first one after), the clock at
+       which the chain would leave the chunk;
+    2. per run, a fold over these small chunk tables in time order picks the real
+       entry of every chunk (its size is chunks x entry points, not samples);
+    3. per (run, chunk), the kept samples are expanded from that entry.
+
+    No step holds more than one chunk of one series' samples.
     """
     keys, order = list(keys), list(order)
+    h = F.lit(heartbeat)
     rows = with_previous(series, keys, order, ["value"], day_chunk("clock"))
     starts = F.col("prev").isNull() | (F.col("prev.value") != F.col("value"))
     rows = rows.withColumn("_run_start", F.when(starts, F.struct(*order))).drop("prev")
     runs = with_last_non_null(rows, keys, order, ["_run_start"], day_chunk("clock"))
     runs = runs.withColumn("_run", F.coalesce("_run_start", F.col("prev__run_start.value")))
-    point_type = "array<struct<" + ",".join(
-        f"{c}:{dict(runs.dtypes)[c]}" for c in order) + ">>"
-    folded = runs.groupBy(*keys, "_run").agg(
+    run_key = [*keys, "_run"]
+
+    chunks = runs.groupBy(*run_key, F.floor(F.col("clock") / chunk_seconds).alias("_chunk")).agg(
         F.first("value").alias("value"),
-        F.aggregate(
-            F.array_sort(F.collect_list(F.struct(*order))),
-            F.struct(F.array().cast(point_type).alias("kept"),
-                     F.lit(None).cast("bigint").alias("last")),
-            lambda acc, p: F.when(acc["last"].isNull() | (p["clock"] - acc["last"] >= heartbeat),
-                                  F.struct(F.array_append(acc["kept"], p).alias("kept"),
-                                           p["clock"].alias("last")))
-            .otherwise(acc))["kept"].alias("kept"))
-    return folded.select(*keys, F.explode("kept").alias("_p"), "value") \
+        F.array_sort(F.collect_list(F.struct(*order))).alias("pts"))
+    pts = F.col("pts")
+    n = F.size(pts)
+    first_clock = pts[0]["clock"]
+
+    def chain_exit(i):
+        rest = F.slice(pts, i + 2, n)
+        return F.aggregate(rest, pts[i]["clock"],
+                           lambda last, p: F.when(p["clock"] - last >= h, p["clock"])
+                           .otherwise(last))
+
+    entries = F.filter(F.sequence(F.lit(0), n - 1), lambda i: (
+        (pts[i]["clock"] < first_clock + h)
+        | ((i > 0) & (F.get(pts, i - 1)["clock"] < first_clock + h))))
+    chunks = chunks.withColumn("_table", F.transform(entries, lambda i: F.struct(
+        i.alias("idx"), pts[i]["clock"].alias("enter"), chain_exit(i).alias("exit"))))
+
+    choice_type = "array<struct<chunk:bigint,idx:int>>"
+    folded = chunks.groupBy(*run_key).agg(
+        F.array_sort(F.collect_list(F.struct("_chunk", "_table"))).alias("_chunks"))
+
+    def step(acc, c):
+        fits = F.filter(c["_table"], lambda x: x["enter"] >= acc["last"] + h)
+        pick = F.when(acc["last"].isNull(), F.get(c["_table"], 0)).otherwise(F.get(fits, 0))
+        chosen = F.array_append(acc["picks"], F.struct(
+            c["_chunk"].cast("bigint").alias("chunk"),
+            F.coalesce(pick["idx"], F.lit(-1)).alias("idx")))
+        return F.struct(chosen.alias("picks"),
+                        F.coalesce(pick["exit"], acc["last"]).alias("last"))
+
+    picks = folded.select(*run_key, F.explode(F.aggregate(
+        "_chunks", F.struct(F.array().cast(choice_type).alias("picks"),
+                            F.lit(None).cast("bigint").alias("last")), step)["picks"])
+        .alias("p")).select(*run_key, F.col("p.chunk").alias("_chunk"), F.col("p.idx").alias("_idx"))
+
+    chosen = chunks.drop("_table").join(picks, [*run_key, "_chunk"]).filter(F.col("_idx") >= 0)
+    i = F.col("_idx")
+    kept = F.aggregate(
+        F.slice(pts, i + 2, n),
+        F.struct(F.array(pts[i]).alias("kept"), pts[i]["clock"].alias("last")),
+        lambda acc, p: F.when(p["clock"] - acc["last"] >= h,
+                              F.struct(F.array_append(acc["kept"], p).alias("kept"),
+                                       p["clock"].alias("last")))
+        .otherwise(acc))["kept"]
+    return chosen.select(*keys, F.explode(kept).alias("_p"), "value") \
         .select(*keys, *[F.col(f"_p.{c}").alias(c) for c in order], "value")
 
 

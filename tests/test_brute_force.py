@@ -241,3 +241,29 @@ def test_statements_panels_match_python(spark, scale):
         assert set(got) == {h for h, v in want.items() if v}
         for host, rows in got.items():
             assert [(c, q) for _, c, q in sorted(rows)] == want[host]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_heartbeat_split_by_small_chunks_matches_fold(spark, seed):
+    rng = random.Random(seed)
+    rows = []
+    for host in ("a", "b"):
+        clock = 0
+        value = "v0"
+        for _ in range(150):
+            clock += rng.choice([0, 1, 30, 60, 60, 120, 290, 300, 310, 700])
+            if rng.random() < 0.08:
+                value = rng.choice(["v0", "v1", "v2"])
+            rows.append((host, "scope", clock, rng.randint(0, 3), value))
+    rows = list(dict.fromkeys(rows))
+    df = spark.createDataFrame(rows, "host string, key string, clock long, ns int, value string")
+    got = {tuple(r) for r in nodes.heartbeat_keep(
+        df, 300, order=("clock", "ns"), chunk_seconds=250).collect()}
+    want = set()
+    for host in ("a", "b"):
+        kept = None
+        for _, _, clock, ns, value in sorted(r for r in rows if r[0] == host):
+            if kept is None or value != kept[1] or clock - kept[0] >= 300:
+                kept = (clock, value)
+                want.add((host, "scope", clock, ns, value))
+    assert got == want
