@@ -157,3 +157,19 @@ def test_root_blockers_chain_and_cycle(spark):
     got = sorted((r.host, r.blocked_pid, r.root_pid, r.depth)
                  for r in trace_root_blockers(edges).collect())
     assert got == [("g", 1, 9, 1), ("h", 1, 3, 2), ("h", 2, 3, 1), ("h", 4, 3, 1)]
+
+
+def test_preprocess_chain(spark):
+    from fleetlens.operators.steps import (
+        boolean_to_decimal, change_per_second, discard_unchanged_within, json_path, preprocess,
+    )
+    # Made-up node documents for the test.
+    docs = [("h", 0, 0, '{"a": {"b": true}, "n": 100}'), ("h", 60, 0, '{"a": {"b": "off"}, "n": 160}'),
+            ("h", 120, 0, '{"a": {}, "n": 100}'), ("h", 180, 0, 'not json')]
+    df = spark.createDataFrame(docs, "host string, clock long, ns int, value string")
+    flags = preprocess(df, [json_path("a.b"), boolean_to_decimal()])
+    assert sorted((r.clock, r.value) for r in flags.collect()) == [(0, "1"), (60, "0")]
+    rates = preprocess(df, [json_path("n"), change_per_second(["host"], 2.0)])
+    assert sorted((r.clock, r.value) for r in rates.collect()) == [(60, 2.0)]
+    kept = preprocess(df, [json_path("n"), discard_unchanged_within(["host"], 300)])
+    assert sorted((r.clock, r.value) for r in kept.collect()) == [(0, "100"), (60, "160"), (120, "100")]
