@@ -267,3 +267,45 @@ def test_heartbeat_split_by_small_chunks_matches_fold(spark, seed):
                 kept = (clock, value)
                 want.add((host, "scope", clock, ns, value))
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_duration_panel_by_tag_matches_python(spark, scale):
+    root = f"{data_root()}/{scale}"
+    hosts = {r.hostid: r.name for r in read_table(spark, root, "hosts").collect()}
+    tagged = {r.itemid for r in read_table(spark, root, "item_tag").collect()
+              if r.tag == "Application" and r.value == "Postgres Stat Activity"}
+    items = {r.itemid: (hosts[r.hostid], r.name)
+             for r in read_table(spark, root, "item_catalog").collect()
+             if r.itemid in tagged and r.hostid in hosts}
+    texts, nums = {}, {}
+    for table, target in (("history_text", texts), ("history", nums)):
+        for r in read_table(spark, root, table).collect():
+            if r.itemid in items:
+                target.setdefault(items[r.itemid], []).append((r.clock, r.ns, r.value))
+    now = {}
+    for (host, _), rows in list(texts.items()) + list(nums.items()):
+        now[host] = max(now.get(host, rows[0][0]), max(c for c, _, _ in rows))
+    want = {}
+    for host in now:
+        def latest(series):
+            out = []
+            for (h, _), rows in series.items():
+                inside = [r for r in rows if h == host and now[host] - 600 < r[0] <= now[host]]
+                if inside:
+                    out.append(max(inside)[2])
+            return out
+        t, d = latest(texts), latest(nums)
+        pairs = {}
+        for q in t:
+            for v in d:
+                pairs[(q, v)] = pairs.get((q, v), 0) + 1
+        ranked = sorted(pairs.items(), key=lambda x: (-x[0][1], x[0][0]))[:50]
+        if ranked:
+            want[host] = [(q, v, c) for (q, v), c in ranked]
+    got = {}
+    for r in panels.duration_panel_by_tag(spark, root).collect():
+        got.setdefault(r.host, []).append((r.rank, r.query, r.duration, r.cnt))
+    assert set(got) == set(want)
+    for host, rows in got.items():
+        assert [(q, v, c) for _, q, v, c in sorted(rows)] == want[host]
