@@ -119,6 +119,22 @@ def build_statements_panel_by_calls(dump: DataFrame, k: int = TOP_K) -> DataFram
                          "rows_returned", "total", "cpu")
 
 
+def item_number(name: str = "item_name") -> Column:
+    """The trailing number of a numbered item name ('... query 07' -> '07')."""
+    return F.regexp_extract(F.col(name), r"([0-9]+)$", 1)
+
+
+def pair_by_item_number(texts: DataFrame, durations: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Pair each latest text with the latest duration of the item carrying the
+    same number on the same host ('query 07' with 'duration 07')."""
+    t = texts.select("host", item_number().alias("_n"), F.col("value").alias("query"))
+    d = durations.select("host", item_number().alias("_n"), F.col("value").alias("duration"))
+    pairs = (t.filter(F.col("_n") != "").join(d, ["host", "_n"], "inner")
+             .groupBy("host", "query", "duration").agg(F.count(F.lit(1)).alias("cnt")))
+    ranked = rank_within(pairs, ["host"], [F.col("duration").desc(), F.col("query")], k=k)
+    return ranked.select("host", "rank", "query", "duration", "cnt")
+
+
 def pair_texts_with_durations(texts: DataFrame, durations: DataFrame, k: int = TOP_K) -> DataFrame:
     """Pair every latest text with every latest duration of a host, grouped by
     (query, duration): ``cnt`` is the product of how often each occurs.
@@ -153,13 +169,19 @@ def _now_per_host(texts: DataFrame, numbers: DataFrame, now: int | None) -> Data
 
 
 def build_duration_panel(items: DataFrame, history: DataFrame, history_text: DataFrame,
-                         group, now: int | None = None) -> DataFrame:
+                         group, now: int | None = None, how: str = "cross") -> DataFrame:
+    """Latest texts and durations of the selected items, paired without a key
+    (``how='cross'``, as the dashboards do) or by item number (``how='item'``)."""
     sel = items.select("itemid", "host", "item_name")
     texts = history_text.join(sel, "itemid", "inner")
     numbers = history.join(sel, "itemid", "inner")
     now_df = _now_per_host(texts, numbers, now)
-    return pair_texts_with_durations(latest_in_window(texts, group, now_df),
-                                     latest_in_window(numbers, group, now_df))
+    group = list(dict.fromkeys([*group, "item_name"]))
+    latest_texts = latest_in_window(texts, group, now_df)
+    latest_numbers = latest_in_window(numbers, group, now_df)
+    if how == "item":
+        return pair_by_item_number(latest_texts, latest_numbers)
+    return pair_texts_with_durations(latest_texts, latest_numbers)
 
 
 # ---------------------------------------------------------------- jobs
@@ -197,7 +219,7 @@ def _host_filter(items: DataFrame, host: str | None) -> DataFrame:
 
 
 def duration_panel_by_application(spark: SparkSession, root: str, host: str | None = None,
-                                  now: int | None = None) -> DataFrame:
+                                  now: int | None = None, how: str = "cross") -> DataFrame:
     """Latest texts and durations of the stat-activity application items, paired."""
     apps = read_table(spark, root, "applications")
     items = application_items(read_table(spark, root, "item_catalog"),
@@ -211,16 +233,16 @@ def duration_panel_by_application(spark: SparkSession, root: str, host: str | No
     items = items.join(same_host, "itemid").filter(F.col("hostid") == F.col("app_host")) \
         .select("itemid", "host", "item_name").distinct()
     return build_duration_panel(_host_filter(items, host), read_table(spark, root, "history"),
-                                read_table(spark, root, "history_text"), ["itemid"], now)
+                                read_table(spark, root, "history_text"), ["itemid"], now, how)
 
 
 def duration_panel_by_tag(spark: SparkSession, root: str, host: str | None = None,
-                          now: int | None = None) -> DataFrame:
+                          now: int | None = None, how: str = "cross") -> DataFrame:
     """Latest texts and durations per item name of the tagged items, paired."""
     items = tagged_items(read_table(spark, root, "item_catalog"), read_table(spark, root, "hosts"),
                          read_table(spark, root, "item_tag"), APPLICATION_TAG, STAT_ACTIVITY_APP)
     return build_duration_panel(_host_filter(items, host), read_table(spark, root, "history"),
-                                read_table(spark, root, "history_text"), ["item_name"], now)
+                                read_table(spark, root, "history_text"), ["item_name"], now, how)
 
 
 JOBS = ["activity_panel", "activity_panel_timed", "statements_panel", "statements_panel_by_calls",

@@ -173,3 +173,16 @@ def test_preprocess_chain(spark):
     assert sorted((r.clock, r.value) for r in rates.collect()) == [(60, 2.0)]
     kept = preprocess(df, [json_path("n"), discard_unchanged_within(["host"], 300)])
     assert sorted((r.clock, r.value) for r in kept.collect()) == [(0, "100"), (60, "160"), (120, "100")]
+
+
+def test_pairing_by_item_number(spark):
+    from fleetlens.plans.panels import pair_by_item_number, pair_texts_with_durations
+    texts = spark.createDataFrame([("h", "q 00", "select 1"), ("h", "q 01", "select 2"),
+                                   ("h", "q 02", "select 1")], "host string, item_name string, value string")
+    durs = spark.createDataFrame([("h", "d 00", 5.0), ("h", "d 01", 7.0), ("h", "d 03", 9.0)],
+                                 "host string, item_name string, value double")
+    keyed = sorted((r.rank, r.query, r.duration, r.cnt) for r in pair_by_item_number(texts, durs).collect())
+    assert keyed == [(1, "select 2", 7.0, 1), (2, "select 1", 5.0, 1)]
+    cross = sorted((r.rank, r.query, r.duration, r.cnt)
+                   for r in pair_texts_with_durations(texts, durs).collect())
+    assert cross[:3] == [(1, "select 1", 9.0, 2), (2, "select 2", 9.0, 1), (3, "select 1", 7.0, 2)]
