@@ -361,13 +361,26 @@ def start_session_reports_stream(sessions: DataFrame, locks: DataFrame, out: str
               .groupBy("host", "snapshot_ts")
               .agg(F.collect_list("s").alias("ss"), F.collect_list("l").alias("ls")))
 
-    def report(batch: DataFrame) -> DataFrame:
-        done = batch.filter(F.col("host").isNotNull())
-        sess = distinct_sessions(done.select(F.explode("ss").alias("r")).select("r.*"))
-        lks = done.select(F.explode("ls").alias("r")).select("r.*")
-        return session_reports(sess, lks)
-
-    return [_start(scopes, out, checkpoint, trigger, transform=report)]
+    def write(batch: DataFrame, batch_id: int) -> None:
+        done = batch.filter(F.col("host").isNotNull()).persist()
+        try:
+            if done.isEmpty():
+                return
+            # The four reports read the snapshot rows several times; unpack once.
+            sess = distinct_sessions(done.select(F.explode("ss").alias("r")).select("r.*")) \
+                .persist()
+            lks = done.select(F.explode("ls").alias("r")).select("r.*").persist()
+            try:
+                session_reports(sess, lks).write.mode("overwrite") \
+                    .parquet(f"{out}/batch={batch_id:012d}")
+            finally:
+                sess.unpersist()
+                lks.unpersist()
+        finally:
+            done.unpersist()
+
+    return [scopes.writeStream.outputMode("append").foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start()]
 
 
 def read_session_reports(spark: SparkSession, out: str) -> DataFrame:
