@@ -171,6 +171,23 @@ def runtime_quantiles(sessions: DataFrame, accuracy: int = 10000) -> DataFrame:
                       F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
 
 
+def summarise_wait_events(sessions: DataFrame) -> DataFrame:
+    """Per host, hour, wait event type and wait event: waiting sessions summed over
+    snapshots, snapshots with such waits, and the most in one snapshot.
+
+    Counted per snapshot first, then per hour, so a busy host's hour is combined
+    from partial counts."""
+    waiting = sessions.filter(F.col("state").isNotNull() & F.col("wait_event").isNotNull())
+    per_snapshot = waiting.groupBy(*SCOPE, "wait_event_type", "wait_event").agg(
+        F.count(F.lit(1)).alias("n"))
+    out = per_snapshot.groupBy("host", utc_hour("snapshot_ts").alias("hour"),
+                               "wait_event_type", "wait_event").agg(
+        F.sum("n").alias("sessions"), F.count(F.lit(1)).alias("snapshots"),
+        F.max("n").alias("max_in_snapshot"))
+    return out.select("host", "hour", "wait_event_type", "wait_event", "sessions", "snapshots",
+                      "max_in_snapshot")
+
+
 # ---------------------------------------------------------------- jobs
 
 def active_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -220,6 +237,12 @@ def connection_saturation(spark: SparkSession, root: str) -> DataFrame:
     return measure_connection_saturation(load_sessions(spark, root))
 
 
+def wait_event_summary(spark: SparkSession, root: str) -> DataFrame:
+    """What sessions wait on, per host and hour, for fleet-wide wait trends."""
+    return summarise_wait_events(load_sessions(
+        spark, root, F.col("state").isNotNull() & F.col("wait_event").isNotNull()))
+
+
 def active_runtime_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate runtime quantiles of active sessions per host and hour."""
     return runtime_quantiles(load_sessions(
@@ -228,4 +251,4 @@ def active_runtime_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 JOBS = ["active_sessions", "wait_report", "connection_counts", "session_count", "query_load",
         "running_statements", "session_export", "long_transactions", "connection_saturation",
-        "active_runtime_quantiles"]
+        "active_runtime_quantiles", "wait_event_summary"]

@@ -125,6 +125,27 @@ def rank_fleet_statements(deltas: DataFrame, k: int = TOP_K) -> DataFrame:
     return top.select("day", "rank", "query", "calls", "total_exec_time", "hosts")
 
 
+# A statement regresses when its time per call in an interval is this many times
+# that of its previous interval, over at least this many calls.
+REGRESSION_FACTOR = 2.0
+REGRESSION_MIN_CALLS = 10
+
+
+def find_regressions(deltas: DataFrame, factor: float = REGRESSION_FACTOR,
+                     min_calls: int = REGRESSION_MIN_CALLS) -> DataFrame:
+    """Intervals in which a statement's mean time per call rose by ``factor`` or
+    more against its previous interval, both with at least ``min_calls`` calls."""
+    rows = deltas.filter(F.col("calls") >= min_calls).withColumn(
+        "mean_ms", F.col("total_exec_time") / F.col("calls"))
+    rows = with_previous(rows, STATEMENT_KEY, ["snapshot_ts"], ["mean_ms"],
+                         ts_day_chunk("snapshot_ts"))
+    prev = F.col("prev.mean_ms")
+    return (rows.filter(F.col("prev").isNotNull() & (prev > 0)
+                        & (F.col("mean_ms") >= prev * factor))
+            .select(*STATEMENT_KEY, "snapshot_ts", "query", prev.alias("prev_mean_ms"),
+                    "mean_ms", (F.col("mean_ms") / prev).alias("ratio"), "calls"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def top_statements(spark: SparkSession, root: str) -> DataFrame:
@@ -152,5 +173,10 @@ def fleet_top_statements(spark: SparkSession, root: str) -> DataFrame:
     return rank_fleet_statements(statement_deltas(spark, root))
 
 
+def statement_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Statements whose time per call at least doubled from one interval to the next."""
+    return find_regressions(statement_deltas(spark, root))
+
+
 JOBS = ["top_statements", "top_statements_rounded", "slowest_statements", "statement_deltas",
-        "fleet_top_statements"]
+        "fleet_top_statements", "statement_regressions"]
