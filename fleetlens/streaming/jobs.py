@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from fleetlens.functions.columns import bool_to_decimal
+from fleetlens.plans.alerts import FAILED_MEMBER_WINDOW, RULES, STATE_WINDOW
+from fleetlens.plans.alerts import NO_DATA_SECONDS as ALERT_SILENCE
 from fleetlens.plans.catalog import NODE_DOCUMENT, named_items
 from fleetlens.plans.collectors import session_reports
 from fleetlens.plans.disks import COUNTERS, RATE_COLUMNS, counter_fields, is_monitored_device
 from fleetlens.plans.dumps import HEARTBEAT_KEYS, fan_out_node_documents
 from fleetlens.plans.history import COUNTER_TYPE, split_landed_samples
-from fleetlens.plans.nodes import HEARTBEAT_SECONDS
+from fleetlens.plans.nodes import HEARTBEAT_SECONDS, node_health
 from fleetlens.plans.sessions import SESSION_COLUMNS, distinct_sessions
-from fleetlens.functions.columns import bool_to_decimal
 from fleetlens.streaming.runtime import (
     EVENT_TS, LATENESS_SECONDS, batch_folder_sink, load_state, read_appended, read_upserted,
     save_state, with_event_time,
@@ -478,16 +480,12 @@ def _alert_state(rules, no_data: int, short: int, long: int):
 def start_alert_stream(polls: DataFrame, out: str, checkpoint: str, trigger: dict):
     """The six cluster rules evaluated per host as probe results arrive; problems
     are upserted by host, rule and start, with dependency suppression."""
-    from fleetlens.plans.alerts import (
-        FAILED_MEMBER_WINDOW, NO_DATA_SECONDS as SILENCE, RULES, STATE_WINDOW,
-    )
-    from fleetlens.plans.nodes import node_health
     health = node_health(polls, keep=("config",))
     rows = with_event_time(health).select(
         "host", "clock", "state", "visible_members", "failed_members", "monitoring_state",
         "config", EVENT_TS)
     problems = rows.groupBy("host").applyInPandasWithState(
-        _alert_state(RULES, SILENCE, STATE_WINDOW, FAILED_MEMBER_WINDOW), PROBLEM_OUT,
+        _alert_state(RULES, ALERT_SILENCE, STATE_WINDOW, FAILED_MEMBER_WINDOW), PROBLEM_OUT,
         "s string", "append", GroupStateTimeout.EventTimeTimeout)
     return [_start(problems, out, checkpoint, trigger)]
 
