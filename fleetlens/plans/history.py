@@ -166,6 +166,26 @@ def merge_latest(table: DataFrame | None, batch: DataFrame) -> DataFrame:
     return top_two(incoming)
 
 
+REPLICATION_LAG_KEY = "pg.replication.lag_sec"
+REPLICATION_LAG_LIMIT = 300.0
+
+
+def lag_trend(history: DataFrame, items: DataFrame, hosts: DataFrame,
+              limit: float = REPLICATION_LAG_LIMIT, accuracy: int = 10000) -> DataFrame:
+    """Per host and UTC hour of replication-lag samples: count, approximate median
+    and 95th percentile (rank error at most 1/accuracy of the count), maximum,
+    and how many samples exceeded ``limit``."""
+    lag_items = items_with_hosts(items.filter(F.col("key_") == REPLICATION_LAG_KEY), hosts) \
+        .select("itemid", "host")
+    rows = distinct_samples(history).join(lag_items, "itemid", "inner")
+    q = F.percentile_approx("value", [0.5, 0.95], accuracy)
+    out = rows.groupBy("host", (F.col("clock") - F.col("clock") % 3600).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), q.alias("q"), F.max("value").alias("max_lag"),
+        F.count(F.when(F.col("value") > limit, 1)).alias("samples_over_limit"))
+    return out.select("host", "hour", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
+                      "max_lag", "samples_over_limit")
+
+
 # ---------------------------------------------------------------- jobs
 
 def latest_per_series(spark: SparkSession, root: str) -> DataFrame:
@@ -234,5 +254,12 @@ def latest_value_upsert(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*LATEST_COLUMNS)
 
 
-JOBS = ["latest_per_series", "latest_per_item_name", "hourly_trends", "counter_rates",
+def replication_lag_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly replication-lag quantiles, maximum and samples over the 300 s limit
+    per host."""
+    return lag_trend(read_table(spark, root, "history"), read_table(spark, root, "item_catalog"),
+                     read_table(spark, root, "hosts"))
+
+
+JOBS = ["replication_lag_trend", "latest_per_series", "latest_per_item_name", "hourly_trends", "counter_rates",
         "threshold_breaches", "history_ingest", "history_retention", "latest_value_upsert"]

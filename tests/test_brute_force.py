@@ -309,3 +309,28 @@ def test_duration_panel_by_tag_matches_python(spark, scale):
     assert set(got) == set(want)
     for host, rows in got.items():
         assert [(q, v, c) for _, q, v, c in sorted(rows)] == want[host]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_replication_lag_trend_matches_python(spark, scale):
+    root = f"{data_root()}/{scale}"
+    hosts = {r.hostid: r.name for r in read_table(spark, root, "hosts").collect()}
+    items = {r.itemid: hosts[r.hostid] for r in read_table(spark, root, "item_catalog").collect()
+             if r.key_ == "pg.replication.lag_sec" and r.hostid in hosts}
+    groups = {}
+    for itemid, clock, ns, value in {(r.itemid, r.clock, r.ns, r.value)
+                                     for r in read_table(spark, root, "history").collect()}:
+        if itemid in items:
+            groups.setdefault((items[itemid], clock - clock % 3600), []).append(value)
+    got = {(r.host, r.hour): r for r in history.replication_lag_trend(spark, root).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        n, row = len(values), got[key]
+        assert (row.n, row.max_lag, row.samples_over_limit) == \
+            (n, values[-1], sum(v > 300 for v in values))
+        for q, v in ((0.5, row.p50), (0.95, row.p95)):
+            exact = math.ceil(q * n)
+            lo = values[max(0, math.floor(exact - 0.01 * n) - 1)]
+            hi = values[min(n - 1, math.ceil(exact + 0.01 * n) - 1)]
+            assert lo <= v <= hi
