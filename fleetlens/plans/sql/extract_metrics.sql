@@ -3,7 +3,7 @@ WITH i AS (
   WHERE c.name = 'Patroni node''s collected data'),
 t AS (SELECT DISTINCT t.itemid, t.clock, t.ns, t.value, i.host
       FROM history_text t JOIN i ON i.itemid = t.itemid),
-v AS (SELECT * FROM t WHERE json_valid(value) AND json_type(value) = 'OBJECT'),
+v AS (SELECT * FROM t WHERE CASE WHEN json_valid(value) THEN json_type(value) END = 'OBJECT'),
 m AS (
   SELECT host, itemid, clock, ns, 'patroni.cluster_unlocked' AS key, json_extract(value, '$.cluster_unlocked') AS j FROM v
   UNION ALL

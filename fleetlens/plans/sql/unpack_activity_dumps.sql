@@ -3,7 +3,7 @@ WITH i AS (
   WHERE c.name = 'PostgreSQL: pg_stat_activity dump'),
 t AS (SELECT DISTINCT t.itemid, t.clock, t.ns, t.value, i.host
       FROM history_text t JOIN i ON i.itemid = t.itemid),
-v AS (SELECT * FROM t WHERE json_valid(value) AND json_type(value) = 'ARRAY'),
+v AS (SELECT * FROM t WHERE CASE WHEN json_valid(value) THEN json_type(value) END = 'ARRAY'),
 e AS (SELECT v.host, v.itemid, v.clock, v.ns, r.pos, json_extract(v.value, '$[' || r.pos || ']') AS el
       FROM v, range(CAST(json_array_length(v.value) AS BIGINT)) AS r(pos))
 SELECT host, itemid, clock, ns, CAST(pos AS INTEGER) AS pos,
