@@ -212,3 +212,40 @@ def test_parse_failures_match_python(spark, scale):
     got = {(r.host, r.item_name, r.day): (r.samples, r.failures)
            for r in dumps.dump_parse_failures(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_node_documents_match_health(spark, scale):
+    from fleetlens.plans import nodes
+    root = f"{data_root()}/{scale}"
+    health = {(r.host, r.clock): r for r in nodes.cluster_health(spark, root).collect()}
+    polls = {(r.host, r.clock): r for r in nodes.load_polls(spark, root).collect()}
+    docs = nodes.node_document_collection(spark, root).collect()
+    assert len(docs) == len(health)
+    for d in docs:
+        doc = json.loads(d.document)
+        h, p = health[(d.host, d.clock)], polls[(d.host, d.clock)]
+        if p.error is None:
+            assert doc["state"] == h.state and doc["role"] == h.role
+            assert doc["cluster_unlocked"] == p.cluster_unlocked
+            assert doc["visible_cluster_members"] == h.visible_members
+            assert doc["db_port_check_failed_cluster_members"] == h.failed_members
+            assert (doc["patroni_monitoring_state"], doc["patroni_monitoring_error"]) == (1, "")
+            want = None if p.patroni is None else {"scope": p.patroni.scope,
+                                                   "version": p.patroni.version}
+            assert doc["patroni"] == want
+        else:
+            assert doc == {"patroni_monitoring_state": 0,
+                           "patroni_monitoring_error": h.monitoring_error}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_device_series_keys(spark, scale):
+    from fleetlens.plans import disks
+    root = f"{data_root()}/{scale}"
+    devices = {(r.host, r.device) for r in disks.discover_devices(spark, root).collect()}
+    rows = disks.disk_series_catalog(spark, root).collect()
+    assert len(rows) == 11 * len(devices)
+    for r in rows:
+        assert r.key == f"custom.vfs.dev.{r.counter}[{r.device}]" and r.device in r.name
+    assert {r.counter for r in rows} == set(disks.SERIES_COUNTERS) or not rows
