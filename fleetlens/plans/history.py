@@ -170,20 +170,41 @@ REPLICATION_LAG_KEY = "pg.replication.lag_sec"
 REPLICATION_LAG_LIMIT = 300.0
 
 
+def gauge_trend(history: DataFrame, items: DataFrame, hosts: DataFrame, key: str, limit: float,
+                direction: str = "above", bucket: int = 3600, accuracy: int = 10000) -> DataFrame:
+    """Per host and time bucket of one gauge's samples: count, approximate median
+    and 95th percentile (rank error at most 1/accuracy of the count), maximum, and
+    how many samples passed ``limit`` in ``direction`` ('above' or 'below')."""
+    gauge_items = items_with_hosts(items.filter(F.col("key_") == key), hosts).select("itemid", "host")
+    rows = distinct_samples(history).join(gauge_items, "itemid", "inner")
+    passes = F.col("value") > limit if direction == "above" else F.col("value") < limit
+    q = F.percentile_approx("value", [0.5, 0.95], accuracy)
+    return rows.groupBy("host", (F.col("clock") - F.col("clock") % bucket).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"), q.alias("q"), F.max("value").alias("max_value"),
+        F.count(F.when(passes, 1)).alias("samples_past_limit"))
+
+
 def lag_trend(history: DataFrame, items: DataFrame, hosts: DataFrame,
               limit: float = REPLICATION_LAG_LIMIT, accuracy: int = 10000) -> DataFrame:
-    """Per host and UTC hour of replication-lag samples: count, approximate median
-    and 95th percentile (rank error at most 1/accuracy of the count), maximum,
-    and how many samples exceeded ``limit``."""
-    lag_items = items_with_hosts(items.filter(F.col("key_") == REPLICATION_LAG_KEY), hosts) \
-        .select("itemid", "host")
-    rows = distinct_samples(history).join(lag_items, "itemid", "inner")
-    q = F.percentile_approx("value", [0.5, 0.95], accuracy)
-    out = rows.groupBy("host", (F.col("clock") - F.col("clock") % 3600).alias("hour")).agg(
-        F.count(F.lit(1)).alias("n"), q.alias("q"), F.max("value").alias("max_lag"),
-        F.count(F.when(F.col("value") > limit, 1)).alias("samples_over_limit"))
-    return out.select("host", "hour", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
-                      "max_lag", "samples_over_limit")
+    """Hourly replication-lag trend per host (see ``gauge_trend``)."""
+    out = gauge_trend(history, items, hosts, REPLICATION_LAG_KEY, limit, "above", 3600, accuracy)
+    return out.select("host", F.col("bucket").alias("hour"), "n", F.col("q")[0].alias("p50"),
+                      F.col("q")[1].alias("p95"), F.col("max_value").alias("max_lag"),
+                      F.col("samples_past_limit").alias("samples_over_limit"))
+
+
+CACHE_HIT_KEY = "pg.cache.hit_pct"
+CACHE_HIT_LIMIT = 80.0
+
+
+def cache_trend(history: DataFrame, items: DataFrame, hosts: DataFrame,
+                limit: float = CACHE_HIT_LIMIT, accuracy: int = 10000) -> DataFrame:
+    """Daily cache-hit trend per host: median, 95th percentile and samples below
+    the limit (see ``gauge_trend``)."""
+    out = gauge_trend(history, items, hosts, CACHE_HIT_KEY, limit, "below", 86400, accuracy)
+    return out.select("host", F.to_date(F.timestamp_seconds("bucket")).alias("day"), "n",
+                      F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
+                      F.col("samples_past_limit").alias("samples_below_limit"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -261,5 +282,11 @@ def replication_lag_trend(spark: SparkSession, root: str) -> DataFrame:
                      read_table(spark, root, "hosts"))
 
 
-JOBS = ["replication_lag_trend", "latest_per_series", "latest_per_item_name", "hourly_trends", "counter_rates",
+def cache_hit_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily cache hit ratio quantiles and samples below the 80 percent limit per host."""
+    return cache_trend(read_table(spark, root, "history"), read_table(spark, root, "item_catalog"),
+                       read_table(spark, root, "hosts"))
+
+
+JOBS = ["cache_hit_trend", "replication_lag_trend", "latest_per_series", "latest_per_item_name", "hourly_trends", "counter_rates",
         "threshold_breaches", "history_ingest", "history_retention", "latest_value_upsert"]

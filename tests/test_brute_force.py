@@ -334,3 +334,26 @@ def test_replication_lag_trend_matches_python(spark, scale):
             lo = values[max(0, math.floor(exact - 0.01 * n) - 1)]
             hi = values[min(n - 1, math.ceil(exact + 0.01 * n) - 1)]
             assert lo <= v <= hi
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_cache_hit_trend_matches_python(spark, scale):
+    root = f"{data_root()}/{scale}"
+    hosts = {r.hostid: r.name for r in read_table(spark, root, "hosts").collect()}
+    items = {r.itemid: hosts[r.hostid] for r in read_table(spark, root, "item_catalog").collect()
+             if r.key_ == "pg.cache.hit_pct" and r.hostid in hosts}
+    groups = {}
+    for itemid, clock, ns, value in {(r.itemid, r.clock, r.ns, r.value)
+                                     for r in read_table(spark, root, "history").collect()}:
+        if itemid in items:
+            day = dt.datetime.fromtimestamp(clock - clock % 86400, dt.timezone.utc).date()
+            groups.setdefault((items[itemid], day), []).append(value)
+    got = {(r.host, r.day): r for r in history.cache_hit_trend(spark, root).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        n, row = len(values), got[key]
+        assert (row.n, row.samples_below_limit) == (n, sum(v < 80 for v in values))
+        exact = math.ceil(0.5 * n)
+        assert values[max(0, math.floor(exact - 0.01 * n) - 1)] <= row.p50 <= \
+            values[min(n - 1, math.ceil(exact + 0.01 * n) - 1)]
