@@ -49,7 +49,15 @@ LABELLED = [
     ((2, 1.0, 2, 1.0, 2, 1.0, 0, 0), 0), ((4, 0.9, 3, 1.0, 5, 0.8, 0, 0), 0), ((30, 0.9, 50, 0.0, 4, 1.0, 0, 0), 0),
     ((6, 0.0, 2, 1.0, 3, 1.0, 0, 0), 0), ((4, 0.0, 5, 0.2, 3, 0.0, 0, 0), 0), ((9, 0.6, 60, 0.0, 0, 0.0, 0, 0), 0),
     ((5, 0.0, 6, 0.5, 0, 0.0, 0, 0), 0), ((3, 0.0, 0, 0.0, 2, 1.0, 0, 0), 0), ((1, 1.0, 1, 1.0, 60, 0.0, 0, 0), 0),
-    ((2, 1.0, 50, 0.0, 0, 0.0, 0, 0), 0), ((3, 1.0, 70, 0.0, 65, 0.0, 0, 0), 0),
+    ((2, 1.0, 50, 0.0, 0, 0.0, 0, 0), 0), ((3, 1.0, 70, 0.0, 65, 0.0, 0, 0), 0), ((2, 1.0, 1, 1.0, 9, 0.0, 0, 0), 0),
+    ((48, 0.0, 48, 0.0, 2, 1.0, 0, 0), 1), ((30, 0.0, 40, 0.0, 0, 0.0, 0, 0), 1), ((20, 0.0, 60, 0.0, 1, 1.0, 0, 0), 1),
+    ((12, 0.0, 12, 0.0, 1, 0.0, 0, 1), 1), ((1, 0.0, 12, 0.0, 1, 0.0, 0, 1), 1), ((20, 0.0, 2, 0.0, 2, 1.0, 0, 1), 1),
+    ((15, 0.0, 1, 0.0, 1, 0.0, 0, 1), 1), ((3, 1.0, 5, 0.0, 2, 0.0, 0, 1), 1), ((90, 0.0, 0, 0.0, 3, 0.0, 0, 1), 1),
+    ((4, 0.0, 2, 1.0, 2, 1.0, 0, 0), 0), ((3, 0.0, 4, 0.0, 8, 0.0, 0, 0), 0), ((6, 0.2, 1, 1.0, 3, 0.0, 0, 0), 0),
+    ((8, 0.0, 3, 0.0, 5, 1.0, 0, 0), 0), ((5, 0.0, 0, 0.0, 4, 0.0, 0, 0), 0), ((2, 0.0, 9, 0.0, 0, 0.0, 0, 0), 0),
+    ((70, 0.0, 3, 1.0, 20, 0.0, 1, 0), 0), ((35, 0.0, 40, 0.0, 50, 0.0, 1, 1), 0), ((8, 0.5, 2, 1.0, 80, 0.0, 1, 0), 0),
+    ((90, 0.0, 90, 0.0, 90, 0.0, 1, 0), 0), ((50, 0.0, 8, 0.0, 25, 0.0, 1, 0), 0), ((3, 0.0, 3, 0.0, 3, 0.0, 1, 1), 0),
+    ((3, 0.0, 60, 0.0, 3, 1.0, 0, 1), 1), ((4, 0.0, 0, 0.0, 0, 0.0, 0, 1), 1), ((6, 0.4, 2, 1.0, 5, 0.0, 0, 1), 1),
 ]
 
 

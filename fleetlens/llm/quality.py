@@ -71,15 +71,17 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, list[
 
 
 def score_quality(docs: DataFrame, labelled: DataFrame, samples: int = 1500, sample_chars: int = 4000,
-                  calibration_rows: int = 4000) -> DataFrame:
-    """(doc_id, score) of every row's whole text; near 1 means like text labelled 1.
+                  calibration_rows: int = 4000, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and the score of every row's whole text; near 1 means like text
+    labelled 1.
 
     ``labelled`` has doc_id and quality (0 or 1).  The model is fitted on a bounded sample
     of it: ``samples`` openings of ``sample_chars`` per label for the dictionaries, and
     ``calibration_rows`` other whole texts.  A null text is empty.  If one label is missing,
     every score is the share of label 1 (0.5 without labels).
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit("")).alias("whole_text")
+    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     mark = F.xxhash64("doc_id")
     labelled = labelled.filter("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
     half = F.pmod(mark, F.lit(2))
@@ -91,7 +93,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame, samples: int = 1500, sam
     others = labelled.filter(half == 1).orderBy(mark).limit(calibration_rows)
     if not all(openings.values()):
         share = labelled.agg(F.avg("quality")).first()[0]
-        return texts.select("doc_id", F.lit(0.5 if share is None else float(share)).alias("score"))
+        return docs.select(*keep, F.lit(0.5 if share is None else float(share)).alias("score"))
     dictionaries = [build_dictionary(openings[label]) for label in (0, 1)]
     known = measure(texts.join(F.broadcast(others), "doc_id").select("quality", "text"), dictionaries).collect()
     if not known:
@@ -99,7 +101,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame, samples: int = 1500, sam
     known = np.array(known, float)
     base, (a, b) = fit_logistic(known[:, 1:], known[:, 0])
     odds = F.lit(base) + F.col("difference") * a + F.col("density") * b
-    return measure(texts, dictionaries).select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
+    return measure(docs.select(*keep, text), dictionaries).select(*keep, (1 / (1 + F.exp(-odds))).alias("score"))
 
 
 def learning_rows(labels: DataFrame) -> DataFrame:

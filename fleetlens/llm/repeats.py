@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.texts import (BLOCK_BYTES, keyed_texts, mix, powers, prefix_sums, row_groups, signed,
-                                 span_hashes, stored, utf8)
+                                 span_hashes, stored, utf8, whole_groups)
 
 SLICE = BLOCK_BYTES
 RUNS = "key long, run long, doc_id long, text_key long, start long, size int"
@@ -116,31 +116,14 @@ def fetch(docs: DataFrame, wanted: DataFrame, tokenise: Callable, length: int,
     return texts.select("text", "parts").mapInArrow(cut, PIECES).dropDuplicates(["key", "run"])
 
 
-def shard_pieces(batches: Iterator[pa.RecordBatch], dtype: type, limit: int = 1 << 21):
+def shard_pieces(batches: Iterator[pa.RecordBatch], dtype: type):
     """From rows sorted by key and shard: (key, run, shard, size, tokens, bounds) of several
     whole groups at a time, so a solver always sees a group's shard in one piece."""
-    def joined(held: list[pa.RecordBatch]):
-        table = pa.concat_batches(held)
+    for table in whole_groups(batches, [0, 2]):
         data, starts = utf8(table.column(4))
-        return [np.asarray(table.column(k)) for k in range(4)] + [
+        yield [np.asarray(table.column(k)) for k in range(4)] + [
             np.ascontiguousarray(data).view(dtype), starts // np.dtype(dtype).itemsize]
 
-    held, size, group = [], 0, None
-    for whole in batches:
-        for lo in range(0, whole.num_rows, 2048):
-            batch = whole.slice(lo, 2048)
-            groups = np.stack([np.asarray(batch.column(0)), np.asarray(batch.column(2))])
-            if size >= limit:
-                other = np.flatnonzero((groups != group).any(axis=0))
-                if len(other):
-                    yield joined([*held, batch.slice(0, other[0])])
-                    held, size, batch = [], 0, batch.slice(other[0])
-            held.append(batch)
-            size += batch.column(4).nbytes
-            group = groups[:, -1:]
-    if held:
-        yield joined(held)
-
 
 def repeated_windows(docs: DataFrame, name: str, tokenise: Callable, length: int, gram: int,
                      dtype: type, solve: Callable, merge: Callable,

@@ -133,3 +133,30 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 
 def signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], columns: list[int],
+                 limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Regroup rows sorted by ``columns`` (whole numbers) into batches of about ``limit``
+    bytes that never part rows with equal values there."""
+    held, size, group = [], 0, None
+    for whole in batches:
+        for lo in range(0, whole.num_rows, 2048):
+            batch = whole.slice(lo, 2048)
+            groups = np.stack([np.asarray(batch.column(c)) for c in columns])
+            if size >= limit:
+                other = np.flatnonzero((groups != group).any(axis=0))
+                if len(other):
+                    yield pa.concat_batches([*held, batch.slice(0, other[0])])
+                    held, size, batch = [], 0, batch.slice(other[0])
+            held.append(batch)
+            size += batch.nbytes
+            group = groups[:, -1:]
+    if held:
+        yield pa.concat_batches(held)
+
+
+def sized(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Mark a stored table of a few numbers a row for broadcast if it has at most ``rows``
+    rows; a larger one is left to a shuffle join."""
+    return F.broadcast(df) if df.count() <= rows else df
