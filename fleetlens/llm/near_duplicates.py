@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.texts import (given_id, keyed_texts, lower_ascii, mix, prefix_sums, read_corpus, row_groups,
                                  signed, span_hashes, stored, utf8, whole_groups, words)
 
-TREES, ORDERS = 10, 40
+TREES, ORDERS, AGREEING = 10, 40, 20
 SETS = "doc_id long, text_key long, n_shingles long, set_id long, mins array<long>"
 
 
@@ -77,7 +77,7 @@ def full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                     names=["set_id", "shingles"])
 
     return (keyed_texts(docs).join(wanted, ["doc_id", "text_key"]).select("set_id", "text")
-            .mapInArrow(run, "set_id long, shingles binary").dropDuplicates(["set_id"]))
+            .mapInArrow(run, "set_id long, shingles binary"))
 
 
 def similar(common, one, other, percent: int):
@@ -108,12 +108,43 @@ def link_leaf(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def compare_leaves(leaves: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) inside small nodes; nodes of several trees with equal members count once."""
-    nodes = leaves.groupBy("node").agg(F.array_sort(F.collect_set("set_id")).alias("members"))
-    nodes = nodes.select("members").distinct().select(
+def distinct_nodes(rows: DataFrame) -> DataFrame:
+    """(node, set_id): nodes with equal members, such as those of several trees, count once."""
+    nodes = rows.groupBy("node").agg(F.array_sort(F.collect_set("set_id")).alias("members"))
+    return nodes.select("members").distinct().select(
         F.xxhash64("members").alias("node"), F.explode("members").alias("set_id"))
 
+
+def part_leaves(leaves: DataFrame, sets: DataFrame) -> DataFrame:
+    """Part small nodes by how many of their smallest values sets share, before any full set
+    is fetched.  Sets of similarity 0.8 share 32 of 40 on average, and as good as never
+    fewer than AGREEING."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, [0]):
+            node, ids = np.asarray(table.column(0)), np.asarray(table.column(1))
+            mins = np.asarray(table.column(2).flatten()).reshape(-1, ORDERS)
+            edges = np.flatnonzero(np.diff(node)) + 1
+            rows = []
+            for a, b in zip([0, *edges], [*edges, len(node)]):
+                agree = (mins[a:b, None] == mins[a:b]).sum(axis=2) >= AGREEING
+                group = np.arange(b - a)
+                while (least := np.where(agree, group, b - a).min(axis=1)).tolist() != group.tolist():
+                    group = least
+                size = np.bincount(group, minlength=b - a)[group]
+                rows.append(np.stack([a + group, np.arange(a, b)], axis=1)[size > 1])
+            group, row = np.concatenate(rows).T if rows else np.empty((2, 0), int)
+            # The part's first set names it; part names only meet inside their node.
+            yield pa.RecordBatch.from_arrays(
+                [signed(mix(node[group].astype(np.uint64) ^ mix(ids[group].astype(np.uint64)))), pa.array(ids[row])],
+                names=["node", "set_id"])
+
+    return distinct_nodes(distinct_nodes(leaves).join(sets.select("set_id", "mins"), "set_id")
+                          .select("node", "set_id", "mins").repartition("node").sortWithinPartitions("node")
+                          .mapInArrow(run, "node long, set_id long"))
+
+
+def compare_leaves(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the members of each small node, compared on full sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, [0]):
             node, ids = np.asarray(table.column(0)), np.asarray(table.column(1))
@@ -164,13 +195,15 @@ def similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int, leaf
         rows = stored(rows.join(nodes, "node").select(
             "node", "set_id", "label", "n", F.col("first.set_id").alias("leader"),
             F.col("first.label").alias("leader_label")), "duplicate-nodes")
-        if full is None:
-            full = stored(full_sets(docs, sets.join(rows.select("set_id").distinct(), "set_id").select(
-                "set_id", "at.*"), size), "duplicate-sets")
         # Sets that agree under every order stay together; they can only be compared.
         small = F.col("n") <= (leaf_size if depth < ORDERS else 1 << 62)
-        found = stored(compare_leaves(rows.filter(small), full, percent), "duplicate-links")
+        leaves = stored(part_leaves(rows.filter(small), sets), "duplicate-leaves")
         large = rows.filter(~small)
+        if full is None:
+            wanted = leaves.select("set_id").union(large.select("set_id")).distinct()
+            full = stored(full_sets(docs, sets.join(wanted, "set_id").select("set_id", "at.*"), size),
+                          "duplicate-sets")
+        found = stored(compare_leaves(leaves, full, percent), "duplicate-links")
         if large.isEmpty():
             return found if links is None else links.union(found)
         large = stored(compare_leader(large, full, percent), "duplicate-leaders")
