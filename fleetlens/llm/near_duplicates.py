@@ -53,7 +53,7 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
                 for row, own in enumerate(sets, lo):
                     counts[row] = len(own)
                     if len(own):
-                        names[row] = mix(own * np.uint64(3)).sum(dtype=np.uint64) + own.sum(dtype=np.uint64)
+                        names[row] = (mix(own * np.uint64(3)) + own).sum(dtype=np.uint64)
                         for k, factor in enumerate(factors):
                             mins[row, k] = (own * factor).min()
             yield pa.RecordBatch.from_arrays(
@@ -85,27 +85,29 @@ def similar(common, one, other, percent: int):
     return 100 * common >= percent * (one + other - common)
 
 
-def link_leaf(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Compare all sets of a small node; links between them, enough to connect each group."""
+def joined(linked: np.ndarray) -> np.ndarray:
+    """For each member of a small node the first member it is connected with."""
+    group, n = np.arange(len(linked)), len(linked)
+    while ((least := np.where(linked, group, n).min(axis=1)) != group).any():
+        group = least
+    return group
+
+
+def link_leaf(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Compare all sets of a small node; for each the first one it is connected with."""
     sizes = np.array([len(s) for s in sets])
     values, column = np.unique(np.concatenate(sets), return_inverse=True)
     row = np.repeat(np.arange(len(sets)), sizes)
     common = np.zeros((len(sets), len(sets)), np.float32)
     by = np.argsort(column, kind="stable")
     row, column = row[by], column[by]
-    for lo in range(0, len(values), 1 << 16):
-        a, b = np.searchsorted(column, [lo, lo + (1 << 16)])
-        part = np.zeros((len(sets), min(1 << 16, len(values) - lo)), np.float32)
+    width = max(1 << 22 >> len(sets).bit_length(), 1)
+    for lo in range(0, len(values), width):
+        a, b = np.searchsorted(column, [lo, lo + width])
+        part = np.zeros((len(sets), min(width, len(values) - lo)), np.float32)
         part[row[a:b], column[a:b] - lo] = 1
         common += part @ part.T
-    linked = similar(common.astype(np.int64), sizes[:, None], sizes, percent)
-    group, links = list(range(len(sets))), []
-    for i, j in zip(*np.nonzero(np.triu(linked, 1))):
-        old, new = group[j], group[i]
-        if old != new:
-            links.append((int(i), int(j)))
-            group = [new if g == old else g for g in group]
-    return links
+    return joined(similar(common.astype(np.int64), sizes[:, None], sizes, percent) | np.eye(len(sets), dtype=bool))
 
 
 def distinct_nodes(rows: DataFrame) -> DataFrame:
@@ -126,10 +128,10 @@ def part_leaves(leaves: DataFrame, sets: DataFrame) -> DataFrame:
             edges = np.flatnonzero(np.diff(node)) + 1
             rows = []
             for a, b in zip([0, *edges], [*edges, len(node)]):
-                agree = (mins[a:b, None] == mins[a:b]).sum(axis=2) >= AGREEING
-                group = np.arange(b - a)
-                while (least := np.where(agree, group, b - a).min(axis=1)).tolist() != group.tolist():
-                    group = least
+                agree = np.zeros((b - a, b - a), np.int8)
+                for own in mins[a:b].T:
+                    agree += own[:, None] == own
+                group = joined(agree >= AGREEING)
                 size = np.bincount(group, minlength=b - a)[group]
                 rows.append(np.stack([a + group, np.arange(a, b)], axis=1)[size > 1])
             group, row = np.concatenate(rows).T if rows else np.empty((2, 0), int)
@@ -144,18 +146,19 @@ def part_leaves(leaves: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def compare_leaves(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the members of each small node, compared on full sets."""
+    """Links (a, b) that connect the similar members of each small node, compared on full sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, [0]):
             node, ids = np.asarray(table.column(0)), np.asarray(table.column(1))
             data, starts = utf8(table.column(2))
             values, starts = np.ascontiguousarray(data).view(np.uint64), starts // 8
             edges = np.flatnonzero(np.diff(node)) + 1
-            links = []
+            links = [np.empty((0, 2), np.int64)]
             for a, b in zip([0, *edges], [*edges, len(node)]):
                 own = [values[starts[i]:starts[i + 1]] for i in range(a, b)]
-                links += [(ids[a + i], ids[a + j]) for i, j in link_leaf(own, percent)]
-            pairs = np.array(links, np.int64).reshape(-1, 2)
+                links.append(np.stack([ids[a + link_leaf(own, percent)], ids[a:b]], axis=1))
+            pairs = np.concatenate(links)
+            pairs = pairs[pairs[:, 0] != pairs[:, 1]]
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     return (nodes.join(sets, "set_id").select("node", "set_id", "shingles").repartition("node")
@@ -243,7 +246,7 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def find_near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80,
-                         leaf_size: int = 50) -> DataFrame:
+                         leaf_size: int = 1000) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): documents linked by a Jaccard similarity of
     at least ``percent`` share the smallest doc_id of their component, which is kept.
 
