@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.texts import (given_id, keyed_texts, lower_ascii, mix, prefix_sums, read_corpus, row_groups,
-                                 signed, span_hashes, stored, utf8, whole_groups, words)
+                                 signed, sized, span_hashes, stored, utf8, whole_groups, words)
 
 TREES, ORDERS, AGREEING = 10, 40, 20
 SETS = "doc_id long, text_key long, n_shingles long, set_id long, mins array<long>"
@@ -85,10 +85,16 @@ def similar(common, one, other, percent: int):
     return 100 * common >= percent * (one + other - common)
 
 
+def by_rows(table: np.ndarray, judge) -> np.ndarray:
+    """Apply ``judge(rows, first row)`` a few rows at a time, to keep its temporaries small."""
+    return np.concatenate([judge(table[i:i + 256], i) for i in range(0, len(table), 256)])
+
+
 def joined(linked: np.ndarray) -> np.ndarray:
-    """For each member of a small node the first member it is connected with."""
-    group, n = np.arange(len(linked)), len(linked)
-    while ((least := np.where(linked, group, n).min(axis=1)) != group).any():
+    """For each member of a node the first member it is connected with."""
+    n = len(linked)
+    group = np.arange(n, dtype=np.int32)
+    while ((least := by_rows(linked, lambda rows, i: np.where(rows, group, n).min(axis=1))) != group).any():
         group = least
     return group
 
@@ -107,7 +113,8 @@ def link_leaf(sets: list[np.ndarray], percent: int) -> np.ndarray:
         part = np.zeros((len(sets), min(width, len(values) - lo)), np.float32)
         part[row[a:b], column[a:b] - lo] = 1
         common += part @ part.T
-    return joined(similar(common.astype(np.int64), sizes[:, None], sizes, percent) | np.eye(len(sets), dtype=bool))
+    return joined(by_rows(common, lambda rows, i: similar(
+        rows.astype(np.int64), sizes[i:i + len(rows), None], sizes, percent)))
 
 
 def distinct_nodes(rows: DataFrame) -> DataFrame:
@@ -204,8 +211,8 @@ def similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int, leaf
         large = rows.filter(~small)
         if full is None:
             wanted = leaves.select("set_id").union(large.select("set_id")).distinct()
-            full = stored(full_sets(docs, sets.join(wanted, "set_id").select("set_id", "at.*"), size),
-                          "duplicate-sets")
+            wanted = stored(sets.join(wanted, "set_id").select("set_id", "at.*"), "duplicate-wanted")
+            full = stored(full_sets(docs, sized(wanted), size), "duplicate-sets")
         found = stored(compare_leaves(leaves, full, percent), "duplicate-links")
         if large.isEmpty():
             return found if links is None else links.union(found)
@@ -246,7 +253,7 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def find_near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80,
-                         leaf_size: int = 1000) -> DataFrame:
+                         leaf_size: int = 4000) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): documents linked by a Jaccard similarity of
     at least ``percent`` share the smallest doc_id of their component, which is kept.
 

@@ -30,7 +30,7 @@ def brute_force(rows, size):
     return sorted(((r[0], len(s), least.get(g) if s else r[0]) for r, s, g in zip(rows, sets, group)), key=str)
 
 
-@pytest.mark.parametrize("leaf_size,size", [(1000, 4), (8, 5)])
+@pytest.mark.parametrize("leaf_size,size", [(4000, 4), (8, 5)])
 def test_near_duplicates(spark, leaf_size, size):
     """Chains of edits of made-up texts, copies, and texts that share one long passage."""
     rng = random.Random(leaf_size)
