@@ -172,32 +172,37 @@ def compare_leaves(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             .sortWithinPartitions("node").mapInArrow(run, "a long, b long"))
 
 
-def compare_leader(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Rows of large nodes with ``linked``: whether the set is similar to the node's leader."""
-    leaders = nodes.select("node", "leader").distinct().join(
-        sets.select(F.col("set_id").alias("leader"), F.col("shingles").alias("first")), "leader")
-
+def near_leader(large: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows of large nodes with ``near``: whether the set shares enough smallest values with
+    the node's leader to be compared with it."""
+    leaders = large.select("node", "leader").distinct().join(
+        sets.select(F.col("set_id").alias("leader"), F.col("mins").alias("first")), "leader").drop("leader")
+    same = F.aggregate(F.zip_with("mins", "first", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+    return large.join(sets.select("set_id", "mins"), "set_id").join(leaders, "node").select(
+        "node", "set_id", "label", "leader", "leader_label", (same >= AGREEING).alias("near"))
+
+
+def linked_to_leader(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The (leader, set_id) pairs whose full sets are similar."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for one, other in zip(*batch.columns[-2:]):
+            for one, other in zip(*batch.columns[2:]):
                 one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
                 place = np.minimum(np.searchsorted(one, other), len(one) - 1)
                 linked.append(bool(similar(int((one[place] == other).sum()), len(one), len(other), percent)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(linked, pa.bool_())],
-                                             names=[*batch.schema.names[:-2], "linked"])
+            yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    columns = ["node", "set_id", "label", "leader", "leader_label"]
-    return (nodes.join(sets, "set_id").join(leaders.select("node", "first"), "node")
-            .select(*columns, "first", "shingles")
-            .mapInArrow(run, ", ".join(f"{c} long" for c in columns) + ", linked boolean"))
+    first = sets.select(F.col("set_id").alias("leader"), F.col("shingles").alias("first")).dropDuplicates(["leader"])
+    return (pairs.join(sets, "set_id").join(first.join(pairs.select("leader").distinct(), "leader"), "leader")
+            .select("leader", "set_id", "first", "shingles").mapInArrow(run, "leader long, set_id long").distinct())
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int, leaf_size: int) -> DataFrame:
     """Links (a, b) that connect all sets similar to each other."""
     roots = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda i: F.xxhash64(i, F.get("mins", i)))
     rows = sets.select(F.explode(roots).alias("node"), "set_id", F.col("set_id").alias("label"))
-    full, links, depth = None, None, 0
+    links, depth = None, 0
     while True:
         nodes = rows.groupBy("node").agg(
             F.count("*").alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi"),
@@ -208,18 +213,20 @@ def similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int, leaf
         # Sets that agree under every order stay together; they can only be compared.
         small = F.col("n") <= (leaf_size if depth < ORDERS else 1 << 62)
         leaves = stored(part_leaves(rows.filter(small), sets), "duplicate-leaves")
-        large = rows.filter(~small)
-        if full is None:
-            wanted = leaves.select("set_id").union(large.select("set_id")).distinct()
-            wanted = stored(sets.join(wanted, "set_id").select("set_id", "at.*"), "duplicate-wanted")
-            full = stored(full_sets(docs, sized(wanted), size), "duplicate-sets")
+        large = stored(near_leader(rows.filter(~small), sets), "duplicate-large")
+        pairs = large.filter("near and leader != set_id").select("leader", "set_id").distinct()
+        wanted = leaves.select("set_id").union(pairs.select("set_id")).union(pairs.select("leader")).distinct()
+        wanted = stored(sets.join(wanted, "set_id").select("set_id", "at.*"), "duplicate-wanted")
+        full = stored(full_sets(docs, sized(wanted), size), "duplicate-sets")
         found = stored(compare_leaves(leaves, full, percent), "duplicate-links")
-        if large.isEmpty():
-            return found if links is None else links.union(found)
-        large = stored(compare_leader(large, full, percent), "duplicate-leaders")
-        found = found.union(large.filter("linked and leader != set_id").select(
-            F.col("leader").alias("a"), F.col("set_id").alias("b")))
         links = found if links is None else links.union(found)
+        if large.isEmpty():
+            return links
+        near = stored(linked_to_leader(pairs, full, percent), "duplicate-links")
+        links = links.union(near)
+        # Members linked to the leader take its label; a node under one label is finished.
+        large = large.join(near.withColumn("linked", F.lit(True)), ["leader", "set_id"], "left").withColumn(
+            "linked", F.coalesce("linked", F.col("leader") == F.col("set_id")))
         # Below the first levels a node has 1 / 0.8 branches on average: less similar sets
         # then die out instead of multiplying.
         branches = F.lit(2) if depth < 2 else F.when(F.pmod(F.xxhash64("node"), F.lit(4)) == 0, 2).otherwise(1)
