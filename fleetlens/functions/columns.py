@@ -51,7 +51,7 @@ def starts_with_any(text: Column | str, prefixes: Iterable[str]) -> Column:
 
 def round_half_away(x: Column | str, digits: int = 0) -> Column:
     """Round the shortest decimal form of a double, halves away from zero."""
-    return F.round(_col(x).cast("decimal(38,10)"), digits)
+    return F.round(_col(x).cast("double"), digits)
 
 
 def round_twice_half_away(x: Column | str) -> Column:
@@ -60,6 +60,13 @@ def round_twice_half_away(x: Column | str) -> Column:
     return F.round(round_half_away(x, 2), 0).cast("bigint")
 
 
+def full_timestamp(text: Column) -> Column:
+    """An ISO-8601 text with date, time and offset as a timestamp; NULL for anything less,
+    which a plain cast would fill up with today's date or the session's offset."""
+    whole = text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$")
+    return F.when(whole, text.try_cast("timestamp"))
+
+
 def iso_micros_text(ts: Column | str) -> Column:
     """ISO-8601 UTC text with microseconds, e.g. ``2026-11-02T00:00:00.000000Z``."""
     return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 
 def parsed(value: Column | str = "value") -> Column:
-    return F.try_parse_json(F.col(value) if isinstance(value, str) else value)
+    """The value as a variant; NULL unless the whole text is one JSON value.
+
+    The parser stops after the first complete value, so the text is wrapped in an array
+    with its own checksum behind it, which only shows up when nothing else trails."""
+    text = F.col(value) if isinstance(value, str) else value
+    check = F.crc32(text.cast("binary"))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), check.cast("string"), F.lit("]")))
+    whole = (F.size(as_array(pair)) == 2) & (F.try_variant_get(pair, "$[1]", "bigint") == check)
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def as_array(doc: Column) -> Column:
@@ -51,4 +59,4 @@ def is_json_kind(value: Column | str, kind: str) -> Column:
     ('array' or 'object')."""
     v = F.col(value) if isinstance(value, str) else value
     opener = r"^[ \t\n\r]*\[" if kind == "array" else r"^[ \t\n\r]*\{"
-    return F.coalesce(F.try_parse_json(v).isNotNull() & v.rlike(opener), F.lit(False))
+    return F.coalesce(parsed(v).isNotNull() & v.rlike(opener), F.lit(False))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import bool_to_decimal
+from fleetlens.operators.documents import parsed
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -24,7 +25,7 @@ def json_path(path: str) -> Step:
     """Replace ``value`` by the scalar at ``path`` of the JSON document it holds;
     samples where the path is missing are dropped, JSON null gives NULL."""
     def step(df: DataFrame) -> DataFrame:
-        v = F.try_variant_get(F.try_parse_json("value"), f"$.{path}", "variant")
+        v = F.try_variant_get(parsed("value"), f"$.{path}", "variant")
         return (df.withColumn("_v", v).filter(F.col("_v").isNotNull())
                 .withColumn("value", F.try_variant_get("_v", "$", "string")).drop("_v"))
     return step

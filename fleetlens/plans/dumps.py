@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import bool_to_decimal
+from fleetlens.functions.columns import bool_to_decimal, full_timestamp
 from fleetlens.operators.documents import (
     explode_elements, field, has_any_key, is_json_kind, parsed, as_object,
 )
@@ -36,7 +36,7 @@ def unpack_activity(samples: DataFrame) -> DataFrame:
         field(e, "datname", "string").alias("datname"),
         field(e, "duration", "double").alias("duration"),
         field(e, "query", "string").alias("query"),
-        field(e, "query_start", "string").try_cast("timestamp").alias("query_start"))
+        full_timestamp(field(e, "query_start", "string")).alias("query_start"))
 
 
 # Field names of the two statement dump layouts, in the order min, avg, max,
@@ -144,8 +144,9 @@ def node_metric_derivation(spark: SparkSession, root: str) -> DataFrame:
     history table below the shared folder and read back."""
     derived = derive_node_series(extract_metrics(spark, root))
     path = job_dir(spark, "node_series")
-    derived.withColumn("day", utc_day()).write.partitionBy("day").parquet(path)
-    return spark.read.parquet(path).select("host", "key", "clock", "ns", "value")
+    derived = derived.withColumn("day", utc_day())
+    derived.write.partitionBy("day").parquet(path)
+    return spark.read.schema(derived.schema).parquet(path).select("host", "key", "clock", "ns", "value")
 
 
 def dump_parse_failures(spark: SparkSession, root: str) -> DataFrame:

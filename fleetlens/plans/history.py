@@ -255,7 +255,8 @@ def history_ingest(spark: SparkSession, root: str) -> DataFrame:
     base = job_dir(spark, "history_ingest")
     write_by_day(valid, f"{base}/history")
     write_by_day(quarantine, f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/history").select("itemid", "clock", "value", "ns", "day")
+    schema = "itemid long, clock long, value double, ns int, day date"
+    return spark.read.schema(schema).parquet(f"{base}/history")
 
 
 def history_retention(spark: SparkSession, root: str) -> DataFrame:
@@ -263,8 +264,9 @@ def history_retention(spark: SparkSession, root: str) -> DataFrame:
     kept = retained_samples(read_table(spark, root, "history"),
                             read_table(spark, root, "item_catalog"))
     path = job_dir(spark, "history_retained")
-    kept.withColumn("day", utc_day()).write.partitionBy("day").parquet(path)
-    return spark.read.parquet(path).select("itemid", "clock", "value", "ns")
+    kept = kept.withColumn("day", utc_day())
+    kept.write.partitionBy("day").parquet(path)
+    return spark.read.schema(kept.schema).parquet(path).select("itemid", "clock", "value", "ns")
 
 
 def latest_value_upsert(spark: SparkSession, root: str) -> DataFrame:

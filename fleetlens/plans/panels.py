@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import PANEL_VERBS, round_half_away, starts_with_any
+from fleetlens.functions.columns import PANEL_VERBS, full_timestamp, round_half_away, starts_with_any
 from fleetlens.operators.documents import explode_elements, field
 from fleetlens.operators.ranking import rank_within
 from fleetlens.plans.catalog import (
@@ -61,7 +61,7 @@ def activity_rows(dump: DataFrame) -> DataFrame:
         "host", "clock", "now",
         F.lower(field(e, "query", "string")).alias("query"),
         F.lower(field(e, "datname", "string")).alias("datname"),
-        field(e, "query_start", "string").try_cast("timestamp").alias("query_start"))
+        full_timestamp(field(e, "query_start", "string")).alias("query_start"))
     rows = rows.filter((F.col("query") != "") & starts_with_any("query", PANEL_VERBS)
                        & F.col("query_start").isNotNull()
                        & F.col("datname").isNotNull() & (F.col("datname") != ""))

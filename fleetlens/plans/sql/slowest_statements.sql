@@ -7,8 +7,8 @@ r AS (
                             ORDER BY mean_exec_time DESC, query, total_exec_time, calls) AS rk
   FROM d)
 SELECT host, snapshot_ts, CAST(rk AS INTEGER) AS rank,
-       CASE WHEN st <> 0 THEN CAST(round(CAST(CAST(total_exec_time * 100.0 / st AS VARCHAR) AS DECIMAL(38,10)), 2) AS DOUBLE) END AS percent,
+       CASE WHEN st <> 0 THEN CAST(round(CAST(CAST(total_exec_time * 100.0 / st AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) END AS percent,
        round_even(total_exec_time, 0) AS total, calls,
-       CAST(round(CAST(CAST(mean_exec_time AS VARCHAR) AS DECIMAL(38,10)), 2) AS DOUBLE) AS mean,
+       CAST(round(CAST(CAST(mean_exec_time AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS mean,
        lower(query) AS query
 FROM r WHERE rk <= 50

@@ -4,10 +4,10 @@ p AS (
          lag(total_exec_time) OVER w AS prev_total
   FROM s WINDOW w AS (PARTITION BY host, userid, dbid, queryid ORDER BY snapshot_ts)),
 d AS (SELECT host, userid, dbid, queryid, snapshot_ts, query, calls - prev_calls AS calls,
-             (total_exec_time - prev_total) / (calls - prev_calls) AS mean_ms
-      FROM p WHERE prev_ts IS NOT NULL AND calls >= prev_calls AND calls - prev_calls >= 10),
-r AS (SELECT *, lag(mean_ms) OVER (PARTITION BY host, userid, dbid, queryid ORDER BY snapshot_ts) AS prev_mean_ms
-      FROM d)
+             (total_exec_time - prev_total) / nullif(calls - prev_calls, 0) AS mean_ms
+      FROM p WHERE prev_ts IS NOT NULL AND calls >= prev_calls),
+r AS (SELECT *, lag(mean_ms) OVER w AS prev_mean_ms, lag(calls) OVER w AS prev_calls
+      FROM d WINDOW w AS (PARTITION BY host, userid, dbid, queryid ORDER BY snapshot_ts))
 SELECT host, userid, dbid, queryid, snapshot_ts, query, prev_mean_ms, mean_ms,
        mean_ms / prev_mean_ms AS ratio, calls
-FROM r WHERE prev_mean_ms IS NOT NULL AND prev_mean_ms > 0 AND mean_ms >= prev_mean_ms * 2.0
+FROM r WHERE calls >= 10 AND prev_calls >= 10 AND prev_mean_ms > 0 AND mean_ms >= prev_mean_ms * 2.0

@@ -18,10 +18,10 @@ f AS (SELECT host, lower(replace(json_extract_string(el, '$.query'), chr(304), '
              TRY_CAST(json_extract(el, '$.total_time') AS DOUBLE) AS total_time,
              TRY_CAST(json_extract(el, '$.percentage_cpu') AS DOUBLE) AS percentage_cpu
       FROM e WHERE json_type(el) = 'OBJECT'),
-k AS (SELECT host, query, CAST(round(CAST(CAST(calls AS VARCHAR) AS DECIMAL(38,10)), 0) AS BIGINT) AS calls, CAST(round(CAST(CAST(min_calls AS VARCHAR) AS DECIMAL(38,10)), 0) AS BIGINT) AS minimum,
-             CAST(round(CAST(CAST(max_calls AS VARCHAR) AS DECIMAL(38,10)), 0) AS BIGINT) AS maximum, CAST(round(CAST(CAST(avg_calls AS VARCHAR) AS DECIMAL(38,10)), 0) AS BIGINT) AS average,
-             CAST(round(CAST(CAST(rows_ret AS VARCHAR) AS DECIMAL(38,10)), 0) AS BIGINT) AS rows_returned, CAST(round(CAST(CAST(total_time AS VARCHAR) AS DECIMAL(38,10)), 0) AS BIGINT) AS total,
-             CAST(round(CAST(CAST(percentage_cpu AS VARCHAR) AS DECIMAL(38,10)), 0) AS BIGINT) AS cpu
+k AS (SELECT host, query, CAST(round(CAST(CAST(calls AS VARCHAR) AS DECIMAL(38,18)), 0) AS BIGINT) AS calls, CAST(round(CAST(CAST(min_calls AS VARCHAR) AS DECIMAL(38,18)), 0) AS BIGINT) AS minimum,
+             CAST(round(CAST(CAST(max_calls AS VARCHAR) AS DECIMAL(38,18)), 0) AS BIGINT) AS maximum, CAST(round(CAST(CAST(avg_calls AS VARCHAR) AS DECIMAL(38,18)), 0) AS BIGINT) AS average,
+             CAST(round(CAST(CAST(rows_ret AS VARCHAR) AS DECIMAL(38,18)), 0) AS BIGINT) AS rows_returned, CAST(round(CAST(CAST(total_time AS VARCHAR) AS DECIMAL(38,18)), 0) AS BIGINT) AS total,
+             CAST(round(CAST(CAST(percentage_cpu AS VARCHAR) AS DECIMAL(38,18)), 0) AS BIGINT) AS cpu
       FROM f WHERE query <> '' AND (query LIKE 'select%' OR query LIKE 'with%' OR query LIKE 'update%' OR query LIKE 'delete%' OR query LIKE 'insert%' OR query LIKE 'drop%' OR query LIKE 'create%') AND calls IS NOT NULL AND min_calls IS NOT NULL AND avg_calls IS NOT NULL AND max_calls IS NOT NULL AND rows_ret IS NOT NULL AND total_time IS NOT NULL AND percentage_cpu IS NOT NULL)
 SELECT host, CAST(row_number() OVER (PARTITION BY host ORDER BY calls DESC, query) AS INTEGER) AS rank,
        query, calls, minimum, maximum, average, rows_returned, total, cpu

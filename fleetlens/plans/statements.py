@@ -135,12 +135,11 @@ def find_regressions(deltas: DataFrame, factor: float = REGRESSION_FACTOR,
                      min_calls: int = REGRESSION_MIN_CALLS) -> DataFrame:
     """Intervals in which a statement's mean time per call rose by ``factor`` or
     more against its previous interval, both with at least ``min_calls`` calls."""
-    rows = deltas.filter(F.col("calls") >= min_calls).withColumn(
-        "mean_ms", F.col("total_exec_time") / F.col("calls"))
-    rows = with_previous(rows, STATEMENT_KEY, ["snapshot_ts"], ["mean_ms"],
-                         ts_day_chunk("snapshot_ts"))
+    rows = with_previous(
+        deltas.withColumn("mean_ms", F.col("total_exec_time") / F.nullif(F.col("calls"), F.lit(0))),
+        STATEMENT_KEY, ["snapshot_ts"], ["mean_ms", "calls"], ts_day_chunk("snapshot_ts"))
     prev = F.col("prev.mean_ms")
-    return (rows.filter(F.col("prev").isNotNull() & (prev > 0)
+    return (rows.filter((F.col("calls") >= min_calls) & (F.col("prev.calls") >= min_calls) & (prev > 0)
                         & (F.col("mean_ms") >= prev * factor))
             .select(*STATEMENT_KEY, "snapshot_ts", "query", prev.alias("prev_mean_ms"),
                     "mean_ms", (F.col("mean_ms") / prev).alias("ratio"), "calls"))

@@ -15,7 +15,7 @@ JOBS = catalog_jobs()
 @pytest.mark.parametrize("name", available())
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_job_matches_sql(spark, name, scale):
-    from conftest import data_root
+    from support import data_root
     root = f"{data_root()}/{scale}"
     assert name in JOBS, f"no job registered for {name}.sql"
     assert_same(JOBS[name](spark, root), root, load(name), expect_rows=False)

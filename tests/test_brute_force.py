@@ -8,7 +8,7 @@ import math
 import random
 
 import pytest
-from conftest import data_root
+from support import data_root
 from pyspark.sql import functions as F
 
 from fleetlens.operators.sequence import with_last_non_null, with_previous

@@ -8,7 +8,7 @@ import json
 import math
 
 import pytest
-from conftest import data_root
+from support import data_root
 
 from fleetlens.plans import collectors, dumps, sessions, statements
 from fleetlens.sources.tables import read_table
