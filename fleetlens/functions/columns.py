@@ -34,7 +34,19 @@ def epoch_seconds(ts: Column | str) -> Column:
 
 
 def utc_hour(ts: Column | str) -> Column:
-    return F.date_trunc("hour", _col(ts))
+    """Start of the UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(epoch_seconds(ts) / 3600) * 3600)
+
+
+def utc_day(clock: Column | str = "clock") -> Column:
+    """UTC day of an epoch-seconds column, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(_col(clock) / 86400).cast("int"))
+
+
+def utc_clock(ts: Column | str) -> Column:
+    """What a clock on UTC showed at ``ts``, as a timestamp without time zone."""
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def starts_with_any(text: Column | str, prefixes: Iterable[str]) -> Column:
@@ -69,18 +81,15 @@ def full_timestamp(text: Column) -> Column:
 
 def iso_micros_text(ts: Column | str) -> Column:
     """ISO-8601 UTC text with microseconds, e.g. ``2026-11-02T00:00:00.000000Z``."""
-    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    text = utc_clock(ts).cast("string")
+    micros = F.lpad(F.pmod(F.unix_micros(_col(ts)), F.lit(1_000_000)).cast("string"), 6, "0")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), micros, F.lit("Z"))
 
 
 def postgres_timestamp_text(ts: Column | str) -> Column:
     """``YYYY-MM-DD HH:MM:SS[.ffffff]+00`` in UTC, trailing fraction zeros dropped,
     the way a timestamptz prints as text under a UTC session."""
-    c = _col(ts)
-    base = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    frac = F.regexp_replace(F.date_format(c, "SSSSSS"), "0+$", "")
-    return F.when(c.isNull(), F.lit(None)).otherwise(
-        F.concat(base, F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), frac)),
-                 F.lit("+00")))
+    return F.concat(utc_clock(ts).cast("string"), F.lit("+00"))
 
 
 # Texts read as true and as false when a value is turned into 0/1.

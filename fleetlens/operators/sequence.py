@@ -4,7 +4,8 @@ A window partitioned only by a series key puts the whole series into one task,
 which fails when one host or item holds a large share of all rows.  These helpers
 partition by (series, chunk) instead, where the chunk is a time bucket, and carry
 the last row of each chunk to the next one through a small per-chunk summary.
-The result equals an unsplit window, row for row.
+The result equals an unsplit window, row for row.  Rows whose key or time is NULL belong
+to no series and are left out.
 """
 
 from __future__ import annotations
@@ -17,8 +18,26 @@ from pyspark.sql import functions as F
 CHUNK = "_fl_chunk"
 
 
-def _with_chunk(df: DataFrame, chunk: Column | str) -> DataFrame:
-    return df.withColumn(CHUNK, F.col(chunk) if isinstance(chunk, str) else chunk)
+def in_chunks(df: DataFrame, keys: Sequence[str], chunk: Column) -> DataFrame:
+    """Deal rows out by series and time chunk, kept in column ``CHUNK``.
+
+    Later steps that get ``chunk=CHUNK`` find the rows where they need them."""
+    return df.withColumn(CHUNK, chunk).repartition(*keys, CHUNK)
+
+
+def _dealt(df: DataFrame, keys: Sequence[str], used: Sequence[str],
+           chunk: Column | str) -> tuple[DataFrame, DataFrame, str]:
+    """The rows by series and chunk, the rows to summarise chunks from, and the chunk's column.
+
+    Every row has its chunk's summary, so both sides of the join that follows see the same
+    filters, and rows with no further columns serve both uses from one shuffle.  Of wider rows, only a
+    summary made before the shuffle moves a second time."""
+    name = chunk if isinstance(chunk, str) else CHUNK
+    if not isinstance(chunk, str):
+        df = df.withColumn(CHUNK, chunk)
+    dealt = df.repartition(*keys, name)
+    narrow = set(df.columns) <= {*keys, *used, name}
+    return dealt, dealt if narrow else df, name
 
 
 def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -28,12 +47,13 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     before (``direction='previous'``) or after (``'next'``) each row of its series.
 
     ``order`` must order a series totally; the first (or last) row gets NULL.
+    ``chunk`` is an expression, or the name of a column that stays in the result.
     """
     rec_cols = list(dict.fromkeys([*order, *fields]))
     rec = F.struct(*[F.col(c) for c in rec_cols])
-    df = _with_chunk(df, chunk)
-    w = Window.partitionBy(*keys, CHUNK).orderBy(*[F.col(c) for c in order])
-    wc = Window.partitionBy(*keys).orderBy(CHUNK)
+    df, summed, name = _dealt(df, keys, rec_cols, chunk)
+    w = Window.partitionBy(*keys, name).orderBy(*[F.col(c) for c in order])
+    wc = Window.partitionBy(*keys).orderBy(name)
     if direction == "previous":
         inner = F.lag(rec).over(w)
         edge = F.max(rec)
@@ -43,11 +63,12 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         edge = F.min(rec)
         carried = F.lead("_fl_edge").over(wc)
     rows = df.withColumn("_fl_inner", inner)
-    edges = (df.groupBy(*keys, CHUNK).agg(edge.alias("_fl_edge"))
+    edges = (summed.groupBy(*keys, name).agg(edge.alias("_fl_edge"))
              .withColumn("_fl_carry", carried).drop("_fl_edge"))
-    return (rows.join(edges, [*keys, CHUNK], "left")
-            .withColumn(alias, F.coalesce("_fl_inner", "_fl_carry"))
-            .drop("_fl_inner", "_fl_carry", CHUNK))
+    out = (rows.join(edges, [*keys, name])
+           .withColumn(alias, F.coalesce("_fl_inner", "_fl_carry"))
+           .drop("_fl_inner", "_fl_carry"))
+    return out if isinstance(chunk, str) else out.drop(CHUNK)
 
 
 def with_previous(df, keys, order, fields, chunk, alias="prev"):
@@ -63,10 +84,10 @@ def with_last_non_null(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                        prefix: str = "prev_") -> DataFrame:
     """For every field ``f`` add ``prefix + f``: a struct of ``order`` and ``value``
     from the latest earlier row of the series where ``f`` is not NULL."""
-    df = _with_chunk(df, chunk)
-    w = (Window.partitionBy(*keys, CHUNK).orderBy(*[F.col(c) for c in order])
+    df, summed, name = _dealt(df, keys, [*order, *fields], chunk)
+    w = (Window.partitionBy(*keys, name).orderBy(*[F.col(c) for c in order])
          .rowsBetween(Window.unboundedPreceding, -1))
-    wc = (Window.partitionBy(*keys).orderBy(CHUNK)
+    wc = (Window.partitionBy(*keys).orderBy(name)
           .rowsBetween(Window.unboundedPreceding, -1))
 
     def rec(f):
@@ -75,15 +96,15 @@ def with_last_non_null(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     rows = df.select("*", *[F.last(rec(f), ignorenulls=True).over(w).alias(f"_fl_in_{f}")
                             for f in fields])
-    edges = df.groupBy(*keys, CHUNK).agg(*[F.max(rec(f)).alias(f"_fl_edge_{f}")
-                                            for f in fields])
-    edges = edges.select(*keys, CHUNK, *[
+    edges = summed.groupBy(*keys, name).agg(*[F.max(rec(f)).alias(f"_fl_edge_{f}")
+                                              for f in fields])
+    edges = edges.select(*keys, name, *[
         F.last(f"_fl_edge_{f}", ignorenulls=True).over(wc).alias(f"_fl_carry_{f}")
         for f in fields])
-    out = rows.join(edges, [*keys, CHUNK], "left")
+    out = rows.join(edges, [*keys, name])
     for f in fields:
         out = out.withColumn(prefix + f, F.coalesce(f"_fl_in_{f}", f"_fl_carry_{f}"))
-    return out.drop(CHUNK, *[f"_fl_in_{f}" for f in fields],
+    return out.drop(*([] if isinstance(chunk, str) else [CHUNK]), *[f"_fl_in_{f}" for f in fields],
                     *[f"_fl_carry_{f}" for f in fields])
 
 

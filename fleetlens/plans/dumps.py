@@ -6,14 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import bool_to_decimal, full_timestamp
+from fleetlens.functions.columns import bool_to_decimal, full_timestamp, utc_day
 from fleetlens.operators.documents import (
     explode_elements, field, has_any_key, is_json_kind, parsed, as_object,
 )
 from fleetlens.plans.catalog import (
     ACTIVITY_DUMP, NODE_CONFIG, NODE_DOCUMENT, STATEMENT_DUMP, items_with_hosts, named_items,
 )
-from fleetlens.plans.history import utc_day
 from fleetlens.plans.nodes import HEARTBEAT_SECONDS, heartbeat_keep
 from fleetlens.session import job_dir
 from fleetlens.sources.tables import read_table
@@ -24,8 +23,8 @@ TEXT_SAMPLE = ["itemid", "clock", "ns", "value"]
 def samples_named(spark: SparkSession, root: str, name: str) -> DataFrame:
     items = named_items(read_table(spark, root, "item_catalog"),
                         read_table(spark, root, "hosts"), name)
-    return read_table(spark, root, "history_text").select(*TEXT_SAMPLE).dropDuplicates() \
-        .join(items.select("itemid", "host"), "itemid", "inner")
+    return read_table(spark, root, "history_text").select(*TEXT_SAMPLE) \
+        .join(items.select("itemid", "host"), "itemid", "inner").dropDuplicates(TEXT_SAMPLE)
 
 
 def unpack_activity(samples: DataFrame) -> DataFrame:
@@ -114,7 +113,7 @@ JSON_ITEMS = {ACTIVITY_DUMP: "array", STATEMENT_DUMP: "array",
 def count_parse_failures(history_text: DataFrame, items: DataFrame, hosts: DataFrame) -> DataFrame:
     kinds = items.filter(F.col("name").isin(*JSON_ITEMS))
     named = items_with_hosts(kinds, hosts).select("itemid", "host", "item_name")
-    rows = history_text.select(*TEXT_SAMPLE).dropDuplicates().join(named, "itemid", "inner")
+    rows = history_text.select(*TEXT_SAMPLE).join(named, "itemid", "inner").dropDuplicates(TEXT_SAMPLE)
     ok = F.when(F.col("item_name").isin(*[n for n, k in JSON_ITEMS.items() if k == "array"]),
                 is_json_kind("value", "array")).otherwise(is_json_kind("value", "object"))
     return rows.groupBy("host", "item_name", utc_day().alias("day")).agg(

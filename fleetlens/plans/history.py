@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import parse_period_seconds
-from fleetlens.operators.sequence import day_chunk, with_previous
+from fleetlens.functions.columns import parse_period_seconds, utc_day
+from fleetlens.operators.sequence import CHUNK, day_chunk, in_chunks, with_previous
 from fleetlens.plans.catalog import items_with_hosts
 from fleetlens.session import job_dir
 from fleetlens.sources.tables import read_table
@@ -28,7 +28,7 @@ def distinct_samples(history: DataFrame) -> DataFrame:
 
 
 def newest_per_series(history: DataFrame, items: DataFrame, hosts: DataFrame) -> DataFrame:
-    latest = distinct_samples(history).groupBy("itemid").agg(
+    latest = history.groupBy("itemid").agg(
         F.max(F.struct("clock", "ns", "value")).alias("s"))
     names = items.select("itemid", "hostid", F.col("name").alias("item_name")).join(
         hosts.select("hostid", F.col("name").alias("host")), "hostid", "left")
@@ -38,7 +38,7 @@ def newest_per_series(history: DataFrame, items: DataFrame, hosts: DataFrame) ->
 
 def newest_per_item_name(history: DataFrame, items: DataFrame, hosts: DataFrame) -> DataFrame:
     named = items_with_hosts(items, hosts).select("itemid", "host", "item_name")
-    rows = distinct_samples(history).join(named, "itemid", "inner")
+    rows = history.select(*SAMPLE).join(named, "itemid", "inner")
     latest = rows.groupBy("host", "item_name").agg(
         F.max(F.struct("clock", "ns", "value", (-F.col("itemid")).alias("neg_item")))
         .alias("s"))
@@ -55,8 +55,10 @@ def hourly_rollup(history: DataFrame, bucket: int = 3600) -> DataFrame:
 
 def per_second_rates(samples: DataFrame, multiplier: float = 1.0) -> DataFrame:
     """Rates of cumulative counters: value delta over time delta against the
-    previous sample; the first sample, decreases and zero time steps give none."""
-    rows = with_previous(samples, ["itemid"], ["clock", "ns", "value"], [], day_chunk("clock"))
+    previous sample; the first sample, decreases and zero time steps give none.
+    Repeated copies of a sample count once."""
+    once = in_chunks(samples.select(*SAMPLE), ["itemid"], day_chunk("clock")).dropDuplicates()
+    rows = with_previous(once, ["itemid"], ["clock", "ns", "value"], [], CHUNK)
     p = F.col("prev")
     dt = (F.col("clock") - p["clock"]).cast("double") + (F.col("ns") - p["ns"]) / F.lit(1e9)
     dv = F.col("value") - p["value"]
@@ -89,18 +91,14 @@ def find_breaches(history: DataFrame, items: DataFrame, hosts: DataFrame,
     # The limits table is a fixed list of a dozen rows, so broadcasting it is safe.
     keyed = items.select("itemid", "hostid", F.col("key_").alias("key")) \
         .join(F.broadcast(limits), "key", "inner")
-    rows = distinct_samples(history).join(keyed, "itemid", "inner")
+    rows = history.select(*SAMPLE).join(keyed, "itemid", "inner")
     passes = F.when(F.col("direction") == "above", F.col("value") > F.col("limit")) \
         .otherwise(F.col("value") < F.col("limit"))
-    return (rows.filter(passes)
+    return (rows.filter(passes).dropDuplicates([*SAMPLE, "key", "limit", "direction"])
             .join(hosts.select("hostid", F.col("name").alias("host")), "hostid", "left")
             .select("host", "key", "itemid", "clock", "ns", "value", "limit", "direction"))
 
 
-def utc_day(clock: str = "clock") -> Column:
-    return F.to_date(F.timestamp_seconds(F.col(clock)))
-
-
 def split_landed_samples(history: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid samples of known numeric items with their UTC day, and the rest with
     a quarantine reason.  Together they hold every input row exactly once."""
@@ -134,18 +132,18 @@ LATEST_COLUMNS = ["itemid", "lastclock", "lastns", "lastvalue", "prevclock", "pr
 
 
 def top_two(samples: DataFrame) -> DataFrame:
-    """Latest-value table rows (with the previous sample's ns kept for merging)."""
+    """Latest-value table rows (with the previous sample's ns kept for merging).
+
+    Copies of a sample share a rank, so each task passes on little more than two
+    samples per item."""
     w = Window.partitionBy("itemid").orderBy(F.col("clock").desc(), F.col("ns").desc(),
                                              F.col("value").desc())
-    ranked = distinct_samples(samples).withColumn("_r", F.row_number().over(w)) \
-        .filter(F.col("_r") <= 2)
-    last = ranked.filter(F.col("_r") == 1).select(
-        "itemid", F.col("clock").alias("lastclock"), F.col("ns").alias("lastns"),
-        F.col("value").alias("lastvalue"))
-    prev = ranked.filter(F.col("_r") == 2).select(
-        "itemid", F.col("clock").alias("prevclock"), F.col("ns").alias("prevns"),
-        F.col("value").alias("prevvalue"))
-    return last.join(prev, "itemid", "left")
+    ranked = samples.select(*SAMPLE).withColumn("_r", F.dense_rank().over(w)).filter(F.col("_r") <= 2)
+    sample = F.struct("clock", "ns", "value")
+    both = ranked.groupBy("itemid").agg(F.max(F.when(F.col("_r") == 1, sample)).alias("last"),
+                                        F.max(F.when(F.col("_r") == 2, sample)).alias("prev"))
+    return both.select("itemid", *[F.col(f"{which}.{c}").alias(f"{which}{c}")
+                                   for which in ("last", "prev") for c in ("clock", "ns", "value")])
 
 
 def merge_latest(table: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -176,7 +174,7 @@ def gauge_trend(history: DataFrame, items: DataFrame, hosts: DataFrame, key: str
     and 95th percentile (rank error at most 1/accuracy of the count), maximum, and
     how many samples passed ``limit`` in ``direction`` ('above' or 'below')."""
     gauge_items = items_with_hosts(items.filter(F.col("key_") == key), hosts).select("itemid", "host")
-    rows = distinct_samples(history).join(gauge_items, "itemid", "inner")
+    rows = history.select(*SAMPLE).join(gauge_items, "itemid", "inner").dropDuplicates(SAMPLE)
     passes = F.col("value") > limit if direction == "above" else F.col("value") < limit
     q = F.percentile_approx("value", [0.5, 0.95], accuracy)
     return rows.groupBy("host", (F.col("clock") - F.col("clock") % bucket).alias("bucket")).agg(
@@ -202,7 +200,7 @@ def cache_trend(history: DataFrame, items: DataFrame, hosts: DataFrame,
     """Daily cache-hit trend per host: median, 95th percentile and samples below
     the limit (see ``gauge_trend``)."""
     out = gauge_trend(history, items, hosts, CACHE_HIT_KEY, limit, "below", 86400, accuracy)
-    return out.select("host", F.to_date(F.timestamp_seconds("bucket")).alias("day"), "n",
+    return out.select("host", utc_day("bucket").alias("day"), "n",
                       F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
                       F.col("samples_past_limit").alias("samples_below_limit"))
 
@@ -235,8 +233,7 @@ def counter_rates(spark: SparkSession, root: str, multiplier: float = 1.0) -> Da
     """Per-second rates of counter items; resets and first samples give none."""
     counters = read_table(spark, root, "item_catalog").filter(
         F.col("value_type") == COUNTER_TYPE).select("itemid")
-    samples = distinct_samples(read_table(spark, root, "history")).join(
-        counters, "itemid", "left_semi")
+    samples = read_table(spark, root, "history").join(counters, "itemid", "left_semi")
     return per_second_rates(samples, multiplier)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import clean_error_text, map_code_labels
 from fleetlens.operators.sequence import (
-    CHUNK, day_chunk, with_halo, with_last_non_null, with_previous,
+    CHUNK, day_chunk, in_chunks, with_halo, with_last_non_null, with_previous,
 )
 from fleetlens.sources.tables import read_table
 
@@ -120,10 +120,11 @@ def heartbeat_keep(series: DataFrame, heartbeat: int = HEARTBEAT_SECONDS,
     """
     keys, order = list(keys), list(order)
     h = F.lit(heartbeat)
-    rows = with_previous(series, keys, order, ["value"], day_chunk("clock"))
+    rows = in_chunks(series.select(*keys, *order, "value"), keys, day_chunk("clock"))
+    rows = with_previous(rows, keys, order, ["value"], CHUNK)
     starts = F.col("prev").isNull() | (F.col("prev.value") != F.col("value"))
     rows = rows.withColumn("_run_start", F.when(starts, F.struct(*order))).drop("prev")
-    runs = with_last_non_null(rows, keys, order, ["_run_start"], day_chunk("clock"))
+    runs = with_last_non_null(rows, keys, order, ["_run_start"], CHUNK)
     runs = runs.withColumn("_run", F.coalesce("_run_start", F.col("prev__run_start.value")))
     run_key = [*keys, "_run"]
 
@@ -144,7 +145,7 @@ def heartbeat_keep(series: DataFrame, heartbeat: int = HEARTBEAT_SECONDS,
         (pts[i]["clock"] < first_clock + h)
         | ((i > 0) & (F.get(pts, i - 1)["clock"] < first_clock + h))))
     chunks = chunks.withColumn("_table", F.transform(entries, lambda i: F.struct(
-        i.alias("idx"), pts[i]["clock"].alias("enter"), chain_exit(i).alias("exit"))))
+        i.alias("idx"), pts[i]["clock"].alias("enter"), chain_exit(i).alias("exit")))).checkpoint()
 
     choice_type = "array<struct<chunk:bigint,idx:int>>"
     folded = chunks.groupBy(*run_key).agg(

@@ -24,24 +24,18 @@ LOOKBACK = 600
 TOP_K = 50
 
 
-def _host_now(samples: DataFrame, keys, now: int | None) -> DataFrame:
-    """Attach ``now`` per group of ``keys``: the given value or the group's
-    largest clock."""
-    if now is not None:
-        return samples.withColumn("now", F.lit(now).cast("bigint"))
-    per = samples.groupBy(*keys).agg(F.max("clock").alias("now"))
-    return samples.join(per, list(keys), "inner")
-
-
 def in_window(now: Column, lookback: int = LOOKBACK) -> Column:
     return (F.col("clock") > now - lookback) & (F.col("clock") <= now)
 
 
 def newest_dump(samples: DataFrame, now: int | None = None, lookback: int = LOOKBACK) -> DataFrame:
-    """Per host, the newest sample (largest clock, then ns) inside the window."""
-    rows = _host_now(samples, ["host"], now).filter(in_window(F.col("now"), lookback))
-    newest = rows.groupBy("host").agg(F.max(F.struct("clock", "ns", "value", "now")).alias("s"))
-    return newest.select("host", "s.clock", "s.ns", "s.value", "s.now")
+    """Per host, the newest sample (largest clock, then ns) inside the window.
+
+    Without ``now`` the window ends at the host's newest sample, which then is the answer."""
+    rows = samples if now is None else samples.filter(in_window(F.lit(now), lookback))
+    newest = rows.groupBy("host").agg(F.max(F.struct("clock", "ns", "value")).alias("s"))
+    end = F.col("s.clock") if now is None else F.lit(now).cast("bigint")
+    return newest.select("host", "s.clock", "s.ns", "s.value", end.alias("now"))
 
 
 def _dump_samples(spark, root, name, host):

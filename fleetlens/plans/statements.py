@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import (
-    UTILITY_TEXTS, round_half_away, round_twice_half_away, seconds_between,
+    UTILITY_TEXTS, epoch_seconds, round_half_away, round_twice_half_away, seconds_between, utc_day,
 )
 from fleetlens.operators.ranking import rank_within
-from fleetlens.operators.sequence import ts_day_chunk, with_previous
+from fleetlens.operators.sequence import CHUNK, in_chunks, ts_day_chunk, with_previous
 from fleetlens.sources.tables import read_table
 
 SCOPE = ["host", "snapshot_ts"]
@@ -99,9 +99,12 @@ def rank_slowest_statements(statements: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def statement_changes(statements: DataFrame) -> DataFrame:
     """Calls, rows and time added between consecutive snapshots of each statement;
-    a drop in calls marks a statistics reset and gives no row."""
-    rows = with_previous(statements, STATEMENT_KEY, ["snapshot_ts"],
-                         ["calls", "rows", "total_exec_time"], ts_day_chunk("snapshot_ts"))
+    a drop in calls marks a statistics reset and gives no row.  Repeated copies of a
+    reading count once."""
+    once = in_chunks(statements, STATEMENT_KEY, ts_day_chunk("snapshot_ts")) \
+        .dropDuplicates([*STATEMENT_KEY, "snapshot_ts", CHUNK])
+    rows = with_previous(once, STATEMENT_KEY, ["snapshot_ts"],
+                         ["calls", "rows", "total_exec_time"], CHUNK)
     p = F.col("prev")
     return (rows.filter(p.isNotNull() & (F.col("calls") >= p["calls"]))
             .select(*STATEMENT_KEY, "snapshot_ts",
@@ -117,7 +120,7 @@ HIDDEN_TEXT = "<insufficient privilege>"
 
 def rank_fleet_statements(deltas: DataFrame, k: int = TOP_K) -> DataFrame:
     per_day = (deltas.filter(F.col("query") != HIDDEN_TEXT)
-               .groupBy(F.to_date("snapshot_ts").alias("day"), "query")
+               .groupBy(utc_day(epoch_seconds("snapshot_ts")).alias("day"), "query")
                .agg(F.sum("calls").alias("calls"),
                     F.sum("total_exec_time").alias("total_exec_time"),
                     F.countDistinct("host").alias("hosts")))
@@ -164,7 +167,7 @@ def slowest_statements(spark: SparkSession, root: str) -> DataFrame:
 
 def statement_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Activity added between consecutive snapshots of every statement."""
-    return statement_changes(load_statements(spark, root))
+    return statement_changes(read_table(spark, root, "statement_snapshots"))
 
 
 def fleet_top_statements(spark: SparkSession, root: str) -> DataFrame:

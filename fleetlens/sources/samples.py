@@ -10,14 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def utc_day_of(clock: str = "clock"):
-    return F.to_date(F.timestamp_seconds(F.col(clock)))
+from fleetlens.functions.columns import utc_day
 
 
 def append_by_day(df: DataFrame, path: str) -> None:
     """Append rows with a ``clock`` column to a day-partitioned Parquet table."""
-    df.withColumn("day", utc_day_of()).write.mode("append").partitionBy("day").parquet(path)
+    df.withColumn("day", utc_day()).write.mode("append").partitionBy("day").parquet(path)
 
 
 def as_item_samples(samples: DataFrame, items: DataFrame, hosts: DataFrame,

@@ -76,7 +76,7 @@ def test_disk_rates_skip_nulls_and_resets(spark):
     parsed = parse_stat_lines(raw)
     devices = monitored_devices(raw)
     assert [r.device for r in devices.collect()] == ["sda"]
-    got = {r.clock: (r.read_ops_s, r.in_flight) for r in device_rates(parsed, devices).collect()}
+    got = {r.clock: (r.read_ops_s, r.in_flight) for r in device_rates(parsed.filter("device = 'sda'")).collect()}
     assert got == {0: (None, 1), 120: (2.0, 2), 240: (None, 3), 360: (1.0, 4)}
 
 
