@@ -29,12 +29,14 @@ def _dealt(df: DataFrame, keys: Sequence[str], used: Sequence[str],
            chunk: Column | str) -> tuple[DataFrame, DataFrame, str]:
     """The rows by series and chunk, the rows to summarise chunks from, and the chunk's column.
 
-    Every row has its chunk's summary, so both sides of the join that follows see the same
-    filters, and rows with no further columns serve both uses from one shuffle.  Of wider rows, only a
+    Rows without a key or chunk leave here, before the join that follows would filter only
+    one of its sides.  So rows with no further columns serve both uses from one shuffle.  Of wider rows, only a
     summary made before the shuffle moves a second time."""
     name = chunk if isinstance(chunk, str) else CHUNK
     if not isinstance(chunk, str):
         df = df.withColumn(CHUNK, chunk)
+    for column in (*keys, name):
+        df = df.filter(F.col(column).isNotNull())
     dealt = df.repartition(*keys, name)
     narrow = set(df.columns) <= {*keys, *used, name}
     return dealt, dealt if narrow else df, name
