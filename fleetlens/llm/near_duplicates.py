@@ -24,7 +24,7 @@ from fleetlens.llm.texts import (given_id, keyed_texts, lower_ascii, mix, prefix
                                  signed, sized, span_hashes, stored, utf8, whole_groups, words)
 
 TREES, ORDERS, AGREEING = 10, 40, 20
-SETS = "doc_id long, text_key long, n_shingles long, set_id long, mins array<long>"
+SETS = "doc_id long, text_key long, n_shingles long, set_id long, mins array<long>, sketch array<tinyint>"
 
 
 def shingle_sets(data: np.ndarray, starts: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -56,11 +56,13 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
                         names[row] = (mix(own * np.uint64(3)) + own).sum(dtype=np.uint64)
                         for k, factor in enumerate(factors):
                             mins[row, k] = (own * factor).min()
+            offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * ORDERS
+            # One byte of each value is enough to count how many two sets share.
+            sketch = pa.array(mins.ravel().astype(np.uint8).view(np.int8))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(counts), signed(names),
-                 pa.ListArray.from_arrays(np.arange(batch.num_rows + 1, dtype=np.int32) * ORDERS,
-                                          signed(mins.ravel()))],
-                names=["doc_id", "text_key", "n_shingles", "set_id", "mins"])
+                 pa.ListArray.from_arrays(offsets, signed(mins.ravel())), pa.ListArray.from_arrays(offsets, sketch)],
+                names=["doc_id", "text_key", "n_shingles", "set_id", "mins", "sketch"])
 
     return keyed_texts(docs).mapInArrow(run, SETS)
 
@@ -127,16 +129,16 @@ def distinct_nodes(rows: DataFrame) -> DataFrame:
 def part_leaves(leaves: DataFrame, sets: DataFrame) -> DataFrame:
     """Part small nodes by how many of their smallest values sets share, before any full set
     is fetched.  Sets of similarity 0.8 share 32 of 40 on average, and as good as never
-    fewer than AGREEING."""
+    fewer than AGREEING; unlike sets share a byte in 256 by chance."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, [0]):
             node, ids = np.asarray(table.column(0)), np.asarray(table.column(1))
-            mins = np.asarray(table.column(2).flatten()).reshape(-1, ORDERS)
+            sketches = np.asarray(table.column(2).flatten()).reshape(-1, ORDERS)
             edges = np.flatnonzero(np.diff(node)) + 1
             rows = []
             for a, b in zip([0, *edges], [*edges, len(node)]):
                 agree = np.zeros((b - a, b - a), np.int8)
-                for own in mins[a:b].T:
+                for own in sketches[a:b].T:
                     agree += own[:, None] == own
                 group = joined(agree >= AGREEING)
                 size = np.bincount(group, minlength=b - a)[group]
@@ -147,8 +149,8 @@ def part_leaves(leaves: DataFrame, sets: DataFrame) -> DataFrame:
                 [signed(mix(node[group].astype(np.uint64) ^ mix(ids[group].astype(np.uint64)))), pa.array(ids[row])],
                 names=["node", "set_id"])
 
-    return distinct_nodes(distinct_nodes(leaves).join(sets.select("set_id", "mins"), "set_id")
-                          .select("node", "set_id", "mins").repartition("node").sortWithinPartitions("node")
+    return distinct_nodes(distinct_nodes(leaves).join(sets.select("set_id", "sketch"), "set_id")
+                          .select("node", "set_id", "sketch").repartition("node").sortWithinPartitions("node")
                           .mapInArrow(run, "node long, set_id long"))
 
 
@@ -168,7 +170,7 @@ def compare_leaves(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             pairs = pairs[pairs[:, 0] != pairs[:, 1]]
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    return (nodes.join(sets, "set_id").select("node", "set_id", "shingles").repartition("node")
+    return (sets.join(sized(nodes), "set_id").select("node", "set_id", "shingles").repartition("node")
             .sortWithinPartitions("node").mapInArrow(run, "a long, b long"))
 
 
@@ -176,9 +178,9 @@ def near_leader(large: DataFrame, sets: DataFrame) -> DataFrame:
     """Rows of large nodes with ``near``: whether the set shares enough smallest values with
     the node's leader to be compared with it."""
     leaders = large.select("node", "leader").distinct().join(
-        sets.select(F.col("set_id").alias("leader"), F.col("mins").alias("first")), "leader").drop("leader")
-    same = F.aggregate(F.zip_with("mins", "first", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    return large.join(sets.select("set_id", "mins"), "set_id").join(leaders, "node").select(
+        sets.select(F.col("set_id").alias("leader"), F.col("sketch").alias("first")), "leader").drop("leader")
+    same = F.aggregate(F.zip_with("sketch", "first", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+    return large.join(sets.select("set_id", "sketch"), "set_id").join(leaders, "node").select(
         "node", "set_id", "label", "leader", "leader_label", (same >= AGREEING).alias("near"))
 
 
@@ -193,8 +195,10 @@ def linked_to_leader(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
                 linked.append(bool(similar(int((one[place] == other).sum()), len(one), len(other), percent)))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    first = sets.select(F.col("set_id").alias("leader"), F.col("shingles").alias("first")).dropDuplicates(["leader"])
-    return (pairs.join(sets, "set_id").join(first.join(pairs.select("leader").distinct(), "leader"), "leader")
+    # Full sets are large and pairs small: the pairs go to the sets while they can be broadcast.
+    first = sets.select(F.col("set_id").alias("leader"), F.col("shingles").alias("first")).join(
+        sized(pairs.select("leader").distinct()), "leader", "left_semi").dropDuplicates(["leader"])
+    return (sets.join(sized(pairs), "set_id").join(first, "leader")
             .select("leader", "set_id", "first", "shingles").mapInArrow(run, "leader long, set_id long").distinct())
 
 
@@ -214,7 +218,8 @@ def similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int, leaf
         small = F.col("n") <= (leaf_size if depth < ORDERS else 1 << 62)
         leaves = stored(part_leaves(rows.filter(small), sets), "duplicate-leaves")
         large = stored(near_leader(rows.filter(~small), sets), "duplicate-large")
-        pairs = large.filter("near and leader != set_id").select("leader", "set_id").distinct()
+        pairs = stored(large.filter("near and leader != set_id").select("leader", "set_id").distinct(),
+                       "duplicate-pairs")
         wanted = leaves.select("set_id").union(pairs.select("set_id")).union(pairs.select("leader")).distinct()
         wanted = stored(sets.join(wanted, "set_id").select("set_id", "at.*"), "duplicate-wanted")
         full = stored(full_sets(docs, sized(wanted), size), "duplicate-sets")
@@ -272,8 +277,8 @@ def find_near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: i
     """
     every = stored(describe_sets(docs, words_per_shingle), "duplicate-texts")
     sets = every.filter("n_shingles > 0").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "text_key", "mins")).alias("first")).select(
-        "set_id", F.struct("first.doc_id", "first.text_key").alias("at"), "first.mins")
+        F.min(F.struct("doc_id", "text_key", "mins", "sketch")).alias("first")).select(
+        "set_id", F.struct("first.doc_id", "first.text_key").alias("at"), "first.mins", "first.sketch")
     sets = stored(sets, "duplicate-distinct")
     groups = connected(similar_sets(docs, sets, words_per_shingle, percent, leaf_size))
     every = every.select("doc_id", "n_shingles", "set_id").join(
