@@ -7,7 +7,7 @@ from __future__ import annotations
 import importlib
 from collections.abc import Callable
 
-JOB_MODULES = ["sessions", "locks", "statements", "nodes", "alerts", "catalog", "history", "dumps", "panels", "disks", "collectors"]
+JOB_MODULES = ["sessions", "locks", "statements", "nodes", "alerts", "catalog", "history", "dumps", "panels", "disks", "collectors", "incidents"]
 
 
 def catalog_jobs() -> dict[str, Callable]:

@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import PANEL_VERBS, full_timestamp, round_half_away, starts_with_any
+from fleetlens.functions.columns import (
+    PANEL_VERBS, epoch_seconds, full_timestamp, round_half_away, starts_with_any,
+)
 from fleetlens.operators.documents import explode_elements, field
 from fleetlens.operators.ranking import rank_within
 from fleetlens.plans.catalog import (
     ACTIVITY_DUMP, APPLICATION_TAG, STAT_ACTIVITY_APP, STATEMENT_DUMP, application_items,
     named_items, tagged_items,
 )
+from fleetlens.plans.sessions import counted_statement, distinct_sessions
 from fleetlens.sources.tables import read_table
 
 LOOKBACK = 600
@@ -38,7 +41,8 @@ def newest_dump(samples: DataFrame, now: int | None = None, lookback: int = LOOK
     return newest.select("host", "s.clock", "s.ns", "s.value", end.alias("now"))
 
 
-def _dump_samples(spark, root, name, host):
+def dump_samples(spark: SparkSession, root: str, name: str, host: str | None = None) -> DataFrame:
+    """Text samples of the items called ``name``, repeated ones included."""
     items = named_items(read_table(spark, root, "item_catalog"),
                         read_table(spark, root, "hosts"), name)
     if host is not None:
@@ -178,12 +182,35 @@ def build_duration_panel(items: DataFrame, history: DataFrame, history_text: Dat
     return pair_texts_with_durations(latest_texts, latest_numbers)
 
 
+def rank_statement_durations(raw_sessions: DataFrame, now: int | None = None, k: int = TOP_K,
+                             lookback: int = LOOKBACK) -> DataFrame:
+    """Per host, the ``k`` statements with the longest summed duration in their newest
+    snapshot of the look-back, each text with its own duration and count.
+
+    Without ``now`` the look-back ends at the host's newest snapshot with a counted
+    statement.  Snapshots outside it leave before copies are removed."""
+    rows = raw_sessions.filter(counted_statement()).withColumn("clock", epoch_seconds("snapshot_ts"))
+    if now is None:
+        ends = rows.groupBy("host").agg(F.max("clock").alias("now"))
+        rows = rows.join(ends, "host").filter(in_window(F.col("now"), lookback))
+    else:
+        rows = rows.filter(in_window(F.lit(now), lookback))
+    micros = F.unix_micros("snapshot_ts") - F.unix_micros("query_start")
+    loads = distinct_sessions(rows).groupBy("host", "snapshot_ts", "query").agg(
+        (F.sum(micros) / F.lit(1_000_000.0)).alias("duration"), F.count(F.lit(1)).alias("cnt"))
+    newest = (loads.filter("duration is not null").groupBy("host", "query")
+              .agg(F.max(F.struct("snapshot_ts", "duration", "cnt")).alias("s"))
+              .select("host", F.md5("query").alias("id"), "query", "s.duration", "s.cnt"))
+    return rank_within(newest, ["host"], [F.col("duration").desc(), F.col("id")], k=k).select(
+        "host", "rank", "id", "query", "duration", "cnt")
+
+
 # ---------------------------------------------------------------- jobs
 
 def activity_panel(spark: SparkSession, root: str, host: str | None = None, database: str = "",
                    k: int = TOP_K, now: int | None = None) -> DataFrame:
     """Longest-running data and schema statements of a host's newest activity dump."""
-    return build_activity_panel(newest_dump(_dump_samples(spark, root, ACTIVITY_DUMP, host), now),
+    return build_activity_panel(newest_dump(dump_samples(spark, root, ACTIVITY_DUMP, host), now),
                                 database, k)
 
 
@@ -191,21 +218,21 @@ def activity_panel_timed(spark: SparkSession, root: str, host: str | None = None
                          now: int | None = None) -> DataFrame:
     """Every qualifying statement of the newest activity dump, with the dump time."""
     return build_activity_panel_timed(
-        newest_dump(_dump_samples(spark, root, ACTIVITY_DUMP, host), now))
+        newest_dump(dump_samples(spark, root, ACTIVITY_DUMP, host), now))
 
 
 def statements_panel(spark: SparkSession, root: str, host: str | None = None, k: int = TOP_K,
                      now: int | None = None) -> DataFrame:
     """Statements of the newest statement dump, top by share of execution time."""
     return build_statements_panel(
-        newest_dump(_dump_samples(spark, root, STATEMENT_DUMP, host), now), k)
+        newest_dump(dump_samples(spark, root, STATEMENT_DUMP, host), now), k)
 
 
 def statements_panel_by_calls(spark: SparkSession, root: str, host: str | None = None,
                               k: int = TOP_K, now: int | None = None) -> DataFrame:
     """Statements of the newest dump in the second layout, top by calls."""
     return build_statements_panel_by_calls(
-        newest_dump(_dump_samples(spark, root, STATEMENT_DUMP, host), now), k)
+        newest_dump(dump_samples(spark, root, STATEMENT_DUMP, host), now), k)
 
 
 def _host_filter(items: DataFrame, host: str | None) -> DataFrame:
@@ -239,5 +266,14 @@ def duration_panel_by_tag(spark: SparkSession, root: str, host: str | None = Non
                                 read_table(spark, root, "history_text"), ["item_name"], now, how)
 
 
-JOBS = ["activity_panel", "activity_panel_timed", "statements_panel", "statements_panel_by_calls",
+def duration_panel_by_fingerprint(spark: SparkSession, root: str, host: str | None = None,
+                                  now: int | None = None, k: int = TOP_K) -> DataFrame:
+    """Each host's recent statements with their own latest summed duration, longest first."""
+    sessions = read_table(spark, root, "activity_snapshots")
+    if host is not None:
+        sessions = sessions.filter(F.col("host") == host)
+    return rank_statement_durations(sessions, now, k)
+
+
+JOBS = ["duration_panel_by_fingerprint", "activity_panel", "activity_panel_timed", "statements_panel", "statements_panel_by_calls",
         "duration_panel_by_application", "duration_panel_by_tag"]

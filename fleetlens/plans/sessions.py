@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import (
-    COLLECTED_VERBS, UTILITY_PREFIXES, postgres_timestamp_text, seconds_between,
-    starts_with_any, utc_hour,
+    COLLECTED_VERBS, UTILITY_PREFIXES, epoch_seconds, postgres_timestamp_text, seconds_between,
+    starts_with_any, utc_day, utc_hour,
 )
 from fleetlens.operators.ranking import rank_within
 from fleetlens.sources.tables import read_table
@@ -188,6 +188,33 @@ def summarise_wait_events(sessions: DataFrame) -> DataFrame:
                       "max_in_snapshot")
 
 
+def statement_shape(query: F.Column) -> F.Column:
+    """``query`` without comments and literals, in lower case, so that statements that only
+    differ in their values are equal.
+
+    Comments and quoted literals are told apart in one pass from left to right, which leaves
+    a comment's opening signs and one apostrophe for each stretch of a literal.  No pattern
+    repeats a group, so lists and literals of any length are safe."""
+    q = F.regexp_replace(query, r"(?s)(')[^']*+(?:'|\z)|(/\*).*?(?:\*/|\z)|(--)[^\n]*+", "$1$2$3")
+    q = F.regexp_replace(q, r"/\*|--", " ")
+    q = F.regexp_replace(q, r"'+", "?")
+    q = F.regexp_replace(q, r"\$[0-9]+|(?<![\p{L}0-9_])[0-9][\p{L}0-9_.]*+", "?")
+    q = F.regexp_replace(q, r"\?\s*+,\s*+(?=\?)", "")
+    return F.lower(F.trim(F.regexp_replace(q, r"\s+", " ")))
+
+
+def measure_shapes(sessions: DataFrame) -> DataFrame:
+    """Per host, UTC day and statement shape: active backends, how many waited, and the
+    number of different texts.  Shapes are worked out once for each text of a day."""
+    texts = sessions.groupBy("host", utc_day(epoch_seconds("snapshot_ts")).alias("day"), "query").agg(
+        F.count(F.lit(1)).alias("samples"), F.count("wait_event").alias("waiting"),
+        F.count(F.when(F.col("wait_event_type") == "Lock", 1)).alias("lock_waiting"))
+    return (texts.withColumn("shape", statement_shape(F.col("query"))).filter("shape != ''")
+            .groupBy("host", "day", "shape").agg(
+                F.sum("samples").alias("samples"), F.sum("waiting").alias("waiting"),
+                F.sum("lock_waiting").alias("lock_waiting"), F.count(F.lit(1)).alias("texts")))
+
+
 # ---------------------------------------------------------------- jobs
 
 def active_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -249,6 +276,11 @@ def active_runtime_quantiles(spark: SparkSession, root: str) -> DataFrame:
         spark, root, (F.col("state") == "active") & F.col("query_start").isNotNull()))
 
 
-JOBS = ["active_sessions", "wait_report", "connection_counts", "session_count", "query_load",
+def workload_by_statement_shape(spark: SparkSession, root: str) -> DataFrame:
+    """Which kinds of statements keep each host busy per day, and how often they wait."""
+    return measure_shapes(load_sessions(spark, root, (F.col("state") == "active") & F.col("query").isNotNull()))
+
+
+JOBS = ["workload_by_statement_shape", "active_sessions", "wait_report", "connection_counts", "session_count", "query_load",
         "running_statements", "session_export", "long_transactions", "connection_saturation",
         "active_runtime_quantiles", "wait_event_summary"]
