@@ -160,6 +160,14 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict | str]]:
         yield gap, len(data), why
 
 
+def deal_out(archives: DataFrame, task_bytes: int = 64 << 20) -> DataFrame:
+    """Spread archives (path, bytes) over tasks that each read about ``task_bytes``.  The rows
+    are tiny, so without a given number Spark would merge them into one task."""
+    files, size = archives.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    tasks = max(archives.sparkSession.sparkContext.defaultParallelism, size // task_bytes + 1)
+    return archives.repartition(max(1, min(files, tasks)))
+
+
 def read_archives(archives: DataFrame) -> DataFrame:
     """Every record of the archives named in column ``path``, and every gap.
 
@@ -207,6 +215,6 @@ def archive_report(spark: SparkSession, root: str) -> DataFrame:
     """Archive every page, read the archives back, and report what each record holds."""
     archives = write_archives(read_corpus(spark, root, "pages"), job_dir(spark, "warc"))
     page = lambda column: F.regexp_extract(column, PAGE.pattern, 1).try_cast("long")
-    return read_archives(archives.repartition("path")).filter("problem is null").select(
+    return read_archives(deal_out(archives)).filter("problem is null").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"))
