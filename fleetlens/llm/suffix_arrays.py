@@ -59,12 +59,13 @@ def suffix_order(first: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def common_prefixes(first: np.ndarray, before: np.ndarray, start: np.ndarray, size: np.ndarray,
-                    length: int) -> np.ndarray:
+def common_prefixes(first: np.ndarray, before: np.ndarray, place: np.ndarray, start: np.ndarray,
+                    size: np.ndarray, length: int) -> np.ndarray:
     """Bytes (``length`` at most) that each window shares with the one ordered before it.
 
     Moving one byte on loses at most one common byte, so each piece is walked once; all
-    pieces move in step, eight bytes at a time.  ``before`` is -1 where nothing precedes.
+    pieces move in step, eight bytes at a time.  ``before`` is -1 where nothing precedes;
+    ``place`` is each window's place in the order, -1 where no window starts.
     """
     shared = np.zeros(len(before), np.int32)
     last = len(first) - 1
@@ -79,8 +80,11 @@ def common_prefixes(first: np.ndarray, before: np.ndarray, start: np.ndarray, si
         done = (other < 0) | (same < 8) | (have == length)
         here, known = at[done], have[done]
         shared[here] = known
-        # The rule needs a window after the other one too; where its piece ends, start anew.
-        follows = (other[done] >= 0) & (before[np.minimum(other[done] + 1, last)] > -2)
+        # The rule needs the window after the other one to be ordered before the next one here.
+        # Where the other piece ends, or windows equal as far as they were sorted are followed
+        # by differing bytes, start anew.
+        after = place[np.minimum(other[done] + 1, last)]
+        follows = (other[done] >= 0) & (after >= 0) & (after < place[np.minimum(here + 1, last)])
         at[done] += 1
         have[done] = np.where(follows, np.maximum(known - 1, 0), 0)
         left = at < end
@@ -97,10 +101,10 @@ def repeated_in_shard(key, shard, size, tokens, bounds, length: int) -> np.ndarr
     window = np.cumsum(edge[:-1]) > 0
     order = suffix_order(first, length)
     order = order[window[order]]
-    before = np.full(len(first), -2)  # -2: no window starts here
-    before[order[:1]] = -1
+    before, place = np.full((2, len(first)), -1)
     before[order[1:]] = order[:-1]
-    shared = common_prefixes(first, before, start, size.astype(np.int64), length) >= length
+    place[order] = np.arange(len(order))
+    shared = common_prefixes(first, before, place, start, size.astype(np.int64), length) >= length
     repeated = shared.copy()
     repeated[before[shared]] = True
     return repeated[:len(tokens)]

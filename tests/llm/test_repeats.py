@@ -87,6 +87,22 @@ def test_suffix_order_is_lexicographic():
     assert [i for i in order if i < len(raw)] == sorted(range(len(raw)), key=lambda i: raw[i:])
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_long_shared_passages(seed):
+    """Pieces that share more bytes than their windows are sorted by, and differ after them."""
+    rng = random.Random(seed)
+    letters = lambda n: bytes(rng.choice(b"ab") for _ in range(n))
+    passages = [letters(rng.randint(260, 600)) for _ in range(6)]
+    pieces = [letters(rng.randint(0, 40)) + rng.choice(passages)[rng.randint(0, 60):] + letters(rng.randint(0, 40))
+              for _ in range(30)]
+    bounds = np.cumsum([0] + [len(p) for p in pieces])
+    got = suffix_arrays.repeated_in_shard(
+        None, None, np.diff(bounds) - 199, np.frombuffer(b"".join(pieces), np.uint8), bounds, 200)
+    seen = Counter(p[i:i + 200] for p in pieces for i in range(len(p) - 199))
+    want = [i + 200 <= len(p) and seen[p[i:i + 200]] > 1 for p in pieces for i in range(len(p))]
+    assert got.tolist() == want
+
+
 def test_report_digests(spark, tmp_path):
     spark.createDataFrame([(1, "one two"), (2, None)], "doc_id long, text string").write.parquet(
         f"{tmp_path}/documents.parquet")
