@@ -9,6 +9,10 @@ the node's own path chooses.  Repeating trees makes a missed pair as unlikely as
 Groups of copies must not blow up nodes.  Equal sets are one set from the start.  In a large
 node every set is first compared with the node's leader, and nodes whose members are all
 known to belong together are finished.
+
+Branching loses pairs where thousands of unlike texts share most of their shingles.  Sets that
+start in a large node are therefore also joined by their rarest shingles: two similar sets
+always share one of these, while a passage that many texts hold comes last.
 """
 
 from __future__ import annotations
@@ -24,7 +28,9 @@ from fleetlens.llm.texts import (given_id, keyed_texts, lower_ascii, mix, prefix
                                  signed, sized, span_hashes, stored, utf8, whole_groups, words)
 
 TREES, ORDERS, AGREEING = 10, 40, 20
+SAMPLED_SETS, COMMON_SHINGLES = 2000, 200_000
 SETS = "doc_id long, text_key long, n_shingles long, set_id long, mins array<long>, sketch array<tinyint>"
+RARE = "shingle long, n int, rest int, label long, set_id long"
 
 
 def shingle_sets(data: np.ndarray, starts: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -202,11 +208,107 @@ def linked_to_leader(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
             .select("leader", "set_id", "first", "shingles").mapInArrow(run, "leader long, set_id long").distinct())
 
 
-def similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int, leaf_size: int) -> DataFrame:
-    """Links (a, b) that connect all sets similar to each other."""
+def common_shingles(full: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several of the given sets hold, sorted, and how many hold them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own in batch.column(0):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(own.as_buffer(), np.int64))], names=["shingle"])
+
+    table = (full.select("shingles").mapInArrow(run, "shingle long").groupBy("shingle").count().filter("count > 1")
+             .orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toArrow())
+    values, counts = np.asarray(table.column(0)).view(np.uint64), np.asarray(table.column(1))
+    by = np.argsort(values)
+    return values[by], counts[by]
+
+
+def rarest_shingles(docs: DataFrame, crowd: DataFrame, common: tuple, size: int, percent: int) -> DataFrame:
+    """Of each set in ``crowd`` (set_id, label, doc_id, text_key) so many of its rarest shingles
+    that a similar set must hold one of them; ``rest`` counts the shingles from there on.
+
+    Any order of shingles that all sets follow finds every pair; rare first keeps lists short."""
+    common = docs.sparkSession.sparkContext.broadcast(common)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, counts = common.value
+        for batch in batches:
+            data, starts = utf8(batch.column(2))
+            for lo, hi in row_groups(starts):
+                chosen, n = [], []
+                for own in shingle_sets(data[starts[lo]:starts[hi]], starts[lo:hi + 1] - starts[lo], size):
+                    seen = np.zeros(len(own), np.int64)
+                    if len(values):
+                        at = np.minimum(np.searchsorted(values, own), len(values) - 1)
+                        seen = np.where(values[at] == own, counts[at], 0)
+                    n.append(len(own))
+                    chosen.append(own[np.argsort(seen, kind="stable")][:len(own) + 1 - -(-percent * len(own) // 100)])
+                taken = np.array([len(c) for c in chosen])
+                row, n = np.repeat(np.arange(hi - lo), taken), np.repeat(n, taken)
+                nth = np.arange(len(row)) - np.repeat(np.cumsum(taken) - taken, taken)
+                yield pa.RecordBatch.from_arrays(
+                    [signed(np.concatenate(chosen)), pa.array(n.astype(np.int32)), pa.array((n - nth).astype(np.int32)),
+                     batch.column(1).take(pa.array(row + lo)), batch.column(0).take(pa.array(row + lo))],
+                    names=["shingle", "n", "rest", "label", "set_id"])
+
+    return (keyed_texts(docs).join(crowd, ["doc_id", "text_key"]).select("set_id", "label", "text")
+            .mapInArrow(run, RARE))
+
+
+def possible_pairs(shingle, n, rest, label, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows, sorted by shingle and n, that share a shingle but no label and have enough
+    shingles left from there on to be similar.  All rows step through their partners at once."""
+    rows = np.arange(len(n))
+    turn = np.flatnonzero((shingle[1:] != shingle[:-1]) | (label[1:] != label[:-1])) + 1
+    turn = np.append(turn, len(n))
+    skip = turn[np.searchsorted(turn, rows, "right")]
+    one, other = rows, rows + 1
+    while len(one):
+        inside = other < len(n)
+        one, other = one[inside], other[inside]
+        total = percent * (n[one].astype(np.int64) + n[other])
+        inside = (shingle[one] == shingle[other]) & ((100 + percent) * rest[one].astype(np.int64) >= total)
+        one, other, total = one[inside], other[inside], total[inside]
+        apart = label[one] != label[other]
+        found = apart & ((100 + percent) * rest[other].astype(np.int64) >= total)
+        if found.any():
+            yield one[found], other[found]
+        other = np.where(apart, other + 1, skip[other])
+
+
+def crowded_links(docs: DataFrame, sets: DataFrame, crowd: DataFrame, groups: DataFrame, size: int,
+                  percent: int) -> DataFrame:
+    """Links (a, b) between similar sets of ``crowd`` (set_id) that ``groups`` does not connect yet."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, [0]):
+            shingle, n, rest, label, ids = (np.asarray(column) for column in table.columns)
+            for one, other in possible_pairs(shingle, n, rest, label, percent):
+                a, b = ids[one], ids[other]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))],
+                                                 names=["leader", "set_id"])
+
+    crowd = stored(crowd.join(sets, "set_id").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
+        "set_id", F.coalesce("component", "set_id").alias("label"), "at.*"), "duplicate-crowd")
+    sample = crowd.orderBy(F.xxhash64("set_id")).limit(SAMPLED_SETS).select("set_id", "doc_id", "text_key")
+    common = common_shingles(full_sets(docs, F.broadcast(sample), size))
+    pairs = (rarest_shingles(docs, sized(crowd), common, size, percent).repartition("shingle")
+             .sortWithinPartitions("shingle", "n").mapInArrow(run, "leader long, set_id long").distinct())
+    same = F.aggregate(F.zip_with("sketch", "first", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+    pairs = stored(pairs.join(sets.select("set_id", "sketch"), "set_id").join(
+        sets.select(F.col("set_id").alias("leader"), F.col("sketch").alias("first")), "leader")
+        .filter(same >= AGREEING).select("leader", "set_id"), "duplicate-pairs")
+    wanted = pairs.select("set_id").union(pairs.select("leader")).distinct()
+    wanted = stored(crowd.join(wanted, "set_id").select("set_id", "doc_id", "text_key"), "duplicate-wanted")
+    full = stored(full_sets(docs, sized(wanted), size), "duplicate-sets")
+    return linked_to_leader(pairs, full, percent).toDF("a", "b")
+
+
+def similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int,
+                 leaf_size: int) -> tuple[DataFrame, DataFrame | None]:
+    """Links (a, b) that connect sets similar to each other, and the sets (set_id) that started
+    in a large node, where links may be missing."""
     roots = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda i: F.xxhash64(i, F.get("mins", i)))
     rows = sets.select(F.explode(roots).alias("node"), "set_id", F.col("set_id").alias("label"))
-    links, depth = None, 0
+    links, crowd, depth = None, None, 0
     while True:
         nodes = rows.groupBy("node").agg(
             F.count("*").alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi"),
@@ -226,7 +328,9 @@ def similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int, leaf
         found = stored(compare_leaves(leaves, full, percent), "duplicate-links")
         links = found if links is None else links.union(found)
         if large.isEmpty():
-            return links
+            return links, crowd
+        if crowd is None:
+            crowd = large.select("set_id").distinct()
         near = stored(linked_to_leader(pairs, full, percent), "duplicate-links")
         links = links.union(near)
         # Members linked to the leader take its label; a node under one label is finished.
@@ -271,16 +375,19 @@ def find_near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: i
 
     ``docs`` has doc_id and text; A-Z count as a-z, words end at ASCII white space.  Texts
     without words are linked with nothing.  Equal texts are always linked.  A pair of
-    different ones is missed with a chance of 0.2 ** 10, more where thousands of unlike
-    texts share their rarest shingles.  Rows that repeat an id
-    are all returned; rows without an id are never kept while their component has one.
+    different ones is missed with a chance of about 0.2 ** 10, or where fewer than AGREEING of
+    their smallest values agree.  Rows that repeat an id are all returned; rows without an id are never kept while their component has one.
     """
     every = stored(describe_sets(docs, words_per_shingle), "duplicate-texts")
     sets = every.filter("n_shingles > 0").groupBy("set_id").agg(
         F.min(F.struct("doc_id", "text_key", "mins", "sketch")).alias("first")).select(
         "set_id", F.struct("first.doc_id", "first.text_key").alias("at"), "first.mins", "first.sketch")
     sets = stored(sets, "duplicate-distinct")
-    groups = connected(similar_sets(docs, sets, words_per_shingle, percent, leaf_size))
+    links, crowd = similar_sets(docs, sets, words_per_shingle, percent, leaf_size)
+    groups = connected(links)
+    if crowd is not None:
+        more = crowded_links(docs, sets, crowd, groups, words_per_shingle, percent)
+        groups = connected(groups.toDF("a", "b").union(more))
     every = every.select("doc_id", "n_shingles", "set_id").join(
         groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
         given_id(), "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("component"))

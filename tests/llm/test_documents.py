@@ -51,6 +51,25 @@ def test_near_duplicates(spark, leaf_size, size):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_duplicates_among_texts_with_one_passage(spark, monkeypatch):
+    """Pairs just similar enough, whose texts mostly consist of a passage that all texts hold.
+    With few trees, small data lose links in large nodes as surely as large data do."""
+    monkeypatch.setattr(near_duplicates, "TREES", 3)
+    rng = random.Random(11)
+    prose = lambda n: [f"w{rng.randint(0, 10**6)}" for _ in range(n)]
+    passage, texts = prose(160), []
+    for i in range(100):
+        own = prose(24)
+        texts.append(passage + own)
+        if i % 5 == 0:
+            texts.append(passage + own[:6] + prose(18))
+    rows = [(i, " ".join(t), "x", None, 1) for i, t in enumerate(texts)]
+    got = near_duplicates.find_near_duplicates(spark.createDataFrame(rows, SCHEMA), 4, leaf_size=50).collect()
+    want = brute_force(rows, 4)
+    assert len({r[2] for r in want}) == 100
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got), key=str) == want
+
+
 def test_leaks(spark):
     rng = random.Random(5)
     prose = lambda n: [f"w{rng.randint(0, 500)}" for _ in range(n)]
