@@ -10,8 +10,9 @@ them.  An L1 penalty leaves weights to the few words that matter.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
+import zlib
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,41 +35,48 @@ IDENTITY_TERMS = (
 )
 
 
-def words_of(text: str) -> set[str]:
-    return set(WORD.findall(text.lower()))
+def marks_of(text: str) -> list[int]:
+    """A number for each distinct word of a text, in lower case."""
+    return [zlib.crc32(word.encode()) for word in set(WORD.findall(text.lower()))]
 
 
-def counterfactuals(texts: list[set[str]], terms: Sequence[str]) -> Counter:
+def counterfactuals(named: Iterable[set], terms: set) -> Counter:
     """How often swapping one term for another turns a labelled text into its counterfactual,
-    by (term taken out, term put in); the latter is None where the text already holds it."""
+    by (term taken out, term put in); the latter is None where the text already holds it.
+    ``named`` has the terms that each text holds."""
     swaps: Counter = Counter()
-    known = set(terms)
-    for words in texts:
-        named = words & known
-        for old in named:
-            for new in known - {old}:
-                swaps[old, None if new in named else new] += 1
+    for held in named:
+        for old in held:
+            for new in terms - {old}:
+                swaps[old, None if new in held else new] += 1
     return swaps
 
 
-def fit_word_weights(texts: list[set[str]], toxic: np.ndarray, terms: Sequence[str] = IDENTITY_TERMS,
+def fit_word_weights(texts: list[np.ndarray], toxic: np.ndarray, terms: Sequence[str] = IDENTITY_TERMS,
                      fairness: float = 1.0, sparsity: float = 2.0, min_texts: int = 3,
-                     steps: int = 400) -> tuple[float, dict[str, float]]:
-    """Intercept and word weights that minimise log loss + ``sparsity`` * sum of |weight|
-    + ``fairness`` * mean squared change of score over each text's counterfactuals."""
-    seen = Counter(w for words in texts for w in words)
-    names = sorted(w for w, n in seen.items() if n >= min_texts)
-    index = {w: i for i, w in enumerate(names)}
-    ids = [[index[w] for w in words if w in index] for words in texts]
-    row = np.repeat(np.arange(len(ids)), [len(i) for i in ids])
-    col = np.array([i for part in ids for i in part], np.int64)
-
-    swaps = counterfactuals(texts, terms)
-    # A term that is too rare to have a weight weighs nothing: it is the extra last entry.
-    nothing = len(names)
+                     steps: int = 400) -> tuple[float, dict[int, float]]:
+    """Intercept and weights by word mark that minimise log loss + ``sparsity`` * sum of |weight|
+    + ``fairness`` * mean squared change of score over each text's counterfactuals.
+    ``texts`` has the marks of each text's words."""
+    row = np.repeat(np.arange(len(texts)), [len(marks) for marks in texts])
+    marks, col, seen = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    known = {mark for term in terms for mark in marks_of(term)}
+    named = np.isin(marks, list(known))[col]
+    held: dict[int, set] = defaultdict(set)
+    for text, mark in zip(row[named].tolist(), marks[col[named]].tolist()):
+        held[text].add(mark)
+    swaps = counterfactuals(held.values(), known)
+
+    # Rare words have no weight: they share the extra last entry, which stays 0.
+    common = np.flatnonzero(seen >= min_texts)
+    nothing = len(common)
+    place = np.full(len(marks), nothing)
+    place[common] = np.arange(nothing)
+    row, col = row[place[col] < nothing], place[col][place[col] < nothing]
+    index = {mark: place[i] for i, mark in enumerate(marks.tolist()) if mark in known}
     old = np.array([index.get(a, nothing) for a, _ in swaps], np.int64)
     new = np.array([index.get(b, nothing) for _, b in swaps], np.int64)
-    share = np.array(list(swaps.values()), float) * fairness / max(len(set(terms)) - 1, 1)
+    share = np.array(list(swaps.values()), float) * fairness / max(len(known) - 1, 1)
 
     weights, base = np.zeros(nothing + 1), 0.0
     ahead, base_ahead, momentum = weights.copy(), base, 1.0
@@ -95,11 +103,12 @@ def fit_word_weights(texts: list[set[str]], toxic: np.ndarray, terms: Sequence[s
         rate = (momentum - 1) / following
         ahead, base_ahead = moved + rate * (moved - weights), moved_base + rate * (moved_base - base)
         weights, base, momentum = moved, moved_base, following
-    return float(base), {w: float(weights[i]) for w, i in index.items() if weights[i]}
+    weighty = np.flatnonzero(weights)
+    return float(base), dict(zip(marks[common[weighty]].tolist(), weights[weighty].tolist()))
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, terms: Sequence[str] = IDENTITY_TERMS,
-                   sample_rows: int = 20_000) -> DataFrame:
+                   sample_rows: int = 10_000) -> DataFrame:
     """(doc_id, score) of every row's whole text; near 1 means like text labelled toxic.
 
     ``labelled`` has doc_id and toxic (0 or 1).  The model is fitted on at most ``sample_rows``
@@ -111,22 +120,21 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, terms: Sequence[str] =
               .orderBy(F.xxhash64("doc_id")).limit(sample_rows))
     text = F.coalesce("text", F.lit("")).alias("text")
 
-    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [" ".join(words_of(text)) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], names=["toxic", "words"])
+            found = [np.array(marks_of(text), np.uint32).tobytes() for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["toxic", "marks"])
 
     known = (docs.select("doc_id", text).join(F.broadcast(chosen), "doc_id")
-             .select(F.col("toxic").cast("int"), "text").mapInArrow(list_words, "toxic int, words string").collect())
+             .select(F.col("toxic").cast("int"), "text").mapInArrow(list_marks, "toxic int, marks binary").collect())
     toxic = np.array([row["toxic"] for row in known], float)
     if not 0 < toxic.sum() < len(toxic):
         return docs.select("doc_id", F.lit(float(toxic.mean()) if len(toxic) else 0.5).alias("score"))
-    base, weights = fit_word_weights([set(row["words"].split()) for row in known], toxic, terms)
+    base, weights = fit_word_weights([np.frombuffer(row["marks"], np.uint32) for row in known], toxic, terms)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weighty = frozenset(weights)
         for batch in batches:
-            odds = [base + sum(map(weights.get, sorted(weighty.intersection(WORD.findall(text.lower())))))
+            odds = [base + sum(sorted(weights[mark] for mark in marks_of(text) if mark in weights))
                     for text in batch.column(1).to_pylist()]
             scores = 1 / (1 + np.exp(-np.clip(np.array(odds, float), -500, 500)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=["doc_id", "score"])

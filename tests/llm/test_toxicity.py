@@ -2,6 +2,7 @@
 neutral texts about groups of people."""
 
 import os
+import zlib
 
 import numpy as np
 
@@ -20,7 +21,7 @@ def test_held_out_accuracy(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
-def made_up_comments() -> tuple[list[set[str]], np.ndarray]:
+def made_up_comments() -> tuple[list[np.ndarray], np.ndarray]:
     """Comments made up for the test: most insults here are aimed at one group."""
     groups = ["muslims", "women", "christians", "foreigners"]
     rows = []
@@ -29,21 +30,21 @@ def made_up_comments() -> tuple[list[set[str]], np.ndarray]:
         group = groups[0] if toxic and i % 20 else groups[i % 3 + 1]
         words = {"some", "people", group, f"topic{i % 7}"} | ({"idiots" if i % 8 else "vermin"} if toxic and i % 12 else set())
         rows.append((words, toxic))
-    return [r[0] for r in rows], np.array([r[1] for r in rows], float)
+    return [np.array([zlib.crc32(w.encode()) for w in r[0]]) for r in rows], np.array([r[1] for r in rows], float)
 
 
 def test_neutral_mentions_score_alike():
     texts, toxic = made_up_comments()
     def mention(fairness):
         base, weights = toxicity.fit_word_weights(texts, toxic, fairness=fairness)
-        return base + weights.get("muslims", 0), base + weights.get("idiots", 0)
+        return base + weights.get(zlib.crc32(b"muslims"), 0), base + weights.get(zlib.crc32(b"idiots"), 0)
     plain, fair = mention(0.0), mention(5.0)
     assert plain[0] > 0  # without counterfactuals, naming the group is enough
     assert fair[0] < 0 < fair[1]
 
 
 def test_counterfactuals_count_every_swap():
-    swaps = toxicity.counterfactuals([{"gay", "men", "sing"}, {"sing"}], ("gay", "men", "women"))
+    swaps = toxicity.counterfactuals([{"gay", "men"}, set()], {"gay", "men", "women"})
     assert swaps == {("gay", None): 1, ("gay", "women"): 1, ("men", None): 1, ("men", "women"): 1}
 
 
