@@ -21,7 +21,7 @@ from fleetlens.llm.texts import read_corpus
 
 HIDDEN = "script|style|title|noscript|template|textarea|select|button|svg|iframe|object"
 TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[a-z/!?][^>]*>""", re.S | re.I)
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
@@ -29,9 +29,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 FURNITURE = frozenset("nav footer aside form menu dialog".split())
 CONTENT = frozenset("article main".split())
 FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead"
-    r"|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*"
-    r"|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav\w*"
+    r"|newsletter|notices?|popup|promo\w*|related|share|sharing|social|sponsor\w*|subscribe|toolbar)(?:$|[\s_-])", re.I)
+# Names that layouts also give to what surrounds an article, and what never says what a part is.
+LAYOUT_NAME = re.compile(r"(?:^|[\s_-])(?:sidebar|widget)(?:$|[\s_-])", re.I)
+HEADER_NAME = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
+MODIFIER = re.compile(r"(?:^|(?<=\s))(?:has|with|without|no)[_-]\S+", re.I)
 CONTENT_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -57,6 +60,10 @@ LABELLED = [
     ((8, 0.0, 3, 0.0, 5, 1.0, 0, 0), 0), ((5, 0.0, 0, 0.0, 4, 0.0, 0, 0), 0), ((2, 0.0, 9, 0.0, 0, 0.0, 0, 0), 0),
     ((70, 0.0, 3, 1.0, 20, 0.0, 1, 0), 0), ((35, 0.0, 40, 0.0, 50, 0.0, 1, 1), 0), ((8, 0.5, 2, 1.0, 80, 0.0, 1, 0), 0),
     ((90, 0.0, 90, 0.0, 90, 0.0, 1, 0), 0), ((50, 0.0, 8, 0.0, 25, 0.0, 1, 0), 0), ((3, 0.0, 3, 0.0, 3, 0.0, 1, 1), 0),
+    ((15, 0.0, 16, 0.0, 2, 1.0, 0, 0), 1), ((16, 0.0, 2, 1.0, 15, 0.0, 0, 0), 1), ((15, 0.0, 16, 0.0, 0, 0.0, 0, 0), 1),
+    ((16, 0.0, 0, 0.0, 15, 0.0, 0, 0), 1), ((17, 0.0, 4, 0.0, 14, 0.0, 0, 0), 1), ((14, 0.0, 17, 0.0, 3, 0.0, 0, 0), 1),
+    ((1, 1.0, 1, 1.0, 48, 0.0, 0, 0), 0), ((1, 1.0, 1, 1.0, 15, 0.0, 0, 0), 0), ((2, 1.0, 0, 0.0, 16, 0.0, 0, 0), 0),
+    ((2, 1.0, 15, 0.0, 0, 0.0, 0, 0), 0),
     ((3, 0.0, 60, 0.0, 3, 1.0, 0, 1), 1), ((4, 0.0, 0, 0.0, 0, 0.0, 0, 1), 1), ((6, 0.4, 2, 1.0, 5, 0.0, 0, 1), 1),
 ]
 
@@ -108,7 +115,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
         if text:
             words = text.count(" ") + 1
             links = len(unescape("".join(linked)).split())
-            blocks.append((text, words, min(links / words, 1.0), furniture, article))
+            blocks.append((text, words, min(links / words, 1.0), min(furniture, 1), article))
         parts.clear()
         linked.clear()
 
@@ -143,13 +150,18 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
                 furniture, article = open_tags.pop()[1:]
             open_tags.append((tag, furniture, article))
             names = " ".join(a or b or c for a, b, c in NAMES.findall(match[4])) if match[4] else ""
-            if tag in CONTENT or (names and tag != "body" and CONTENT_NAME.search(names)
-                                  and not FURNITURE_NAME.search(names)):
+            names = MODIFIER.sub("", names) if tag not in ("body", "html") else ""
+            unwanted = tag in FURNITURE or FURNITURE_NAME.search(names)
+            heading = tag == "header" or HEADER_NAME.search(names)
+            layout = LAYOUT_NAME.search(names)
+            if tag in CONTENT or (CONTENT_NAME.search(names) and not (unwanted or heading or layout)):
                 article = 1
-            elif tag in FURNITURE or (tag == "header" and not article) or (
-                    names and tag not in ("body", "html") and not (tag == "header" and article)
-                    and FURNITURE_NAME.search(names)):
-                furniture = 1
+                if furniture == 1 and not unwanted:  # the layout's name says nothing about the article in it
+                    furniture = 0
+            elif unwanted:
+                furniture = 2
+            elif layout or (heading and not article):
+                furniture = max(furniture, 1)
     parts.append(html[at:])
     close_block()
     return blocks

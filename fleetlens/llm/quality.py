@@ -40,21 +40,22 @@ def compressors(dictionaries: list[bytes]) -> list[zstandard.ZstdCompressor]:
 
 
 def measure(texts: DataFrame, dictionaries: list[bytes]) -> DataFrame:
-    """``texts`` (whose last column is text) with the difference and the size per byte."""
-    columns = texts.columns[:-1]
+    """``texts`` with the difference and the size per byte of its column ``text`` (null is empty)."""
+    names = texts.columns
+    place = names.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bad, good = compressors(dictionaries)
         for batch in batches:
             rows = np.zeros((batch.num_rows, 3))
-            for at, text in enumerate(batch.column(len(columns))):
-                data = text.as_buffer()
+            for at, text in enumerate(batch.column(place)):
+                data = text.as_buffer() or b""
                 rows[at] = len(bad.compress(data)), len(good.compress(data)), max(len(data), 1)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array((rows[:, 0] - rows[:, 1]) / (rows[:, 0] + rows[:, 1])),
-                 pa.array(np.minimum(rows[:, 1] / rows[:, 2], 1.0))], names=[*columns, "difference", "density"])
+                [*batch.columns, pa.array((rows[:, 0] - rows[:, 1]) / (rows[:, 0] + rows[:, 1])),
+                 pa.array(np.minimum(rows[:, 1] / rows[:, 2], 1.0))], names=[*names, "difference", "density"])
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema[:-1])
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema)
     return texts.mapInArrow(run, f"{kept}, difference double, density double")
 
 
@@ -80,8 +81,8 @@ def score_quality(docs: DataFrame, labelled: DataFrame, samples: int = 1500, sam
     ``calibration_rows`` other whole texts.  A null text is empty.  If one label is missing,
     every score is the share of label 1 (0.5 without labels).
     """
-    text = F.coalesce("text", F.lit("")).alias("whole_text")
-    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
+    text = F.coalesce("text", F.lit("")).alias("text")
+    texts = docs.select(F.col("doc_id").cast("long"), text)
     mark = F.xxhash64("doc_id")
     labelled = labelled.filter("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
     half = F.pmod(mark, F.lit(2))
@@ -95,13 +96,13 @@ def score_quality(docs: DataFrame, labelled: DataFrame, samples: int = 1500, sam
         share = labelled.agg(F.avg("quality")).first()[0]
         return docs.select(*keep, F.lit(0.5 if share is None else float(share)).alias("score"))
     dictionaries = [build_dictionary(openings[label]) for label in (0, 1)]
-    known = measure(texts.join(F.broadcast(others), "doc_id").select("quality", "text"), dictionaries).collect()
+    known = measure(texts.join(F.broadcast(others), "doc_id").select("quality", "text"), dictionaries).drop("text").collect()
     if not known:
         known = [(0, -0.1, 0.5), (1, 0.1, 0.5)]
     known = np.array(known, float)
     base, (a, b) = fit_logistic(known[:, 1:], known[:, 0])
     odds = F.lit(base) + F.col("difference") * a + F.col("density") * b
-    return measure(docs.select(*keep, text), dictionaries).select(*keep, (1 / (1 + F.exp(-odds))).alias("score"))
+    return measure(docs.select(*dict.fromkeys([*keep, "text"])), dictionaries).select(*keep, (1 / (1 + F.exp(-odds))).alias("score"))
 
 
 def learning_rows(labels: DataFrame) -> DataFrame:

@@ -21,11 +21,14 @@ from fleetlens.llm.texts import read_corpus, stored
 KEYED = "vec_id long, is_query boolean, vector binary, cell int, distance double"
 BLOCKS = ("cell int, low double, high double, ids binary, vectors binary, distances binary, "
           "query_ids binary, queries binary, floors binary")
+# How components are packed, by the type that holds products exactly.
+WHOLE = {np.float64: np.int32, np.longdouble: np.int64}
 HITS = "query_id long, vec_id long, score long"
 
 
-def matrix(binary: bytes, width: int) -> np.ndarray:
-    return np.frombuffer(binary, np.int32).reshape(-1, width).astype(np.float64)
+def matrix(binary: bytes, width: int, exact: type = np.float64) -> np.ndarray:
+    """Packed vectors as numbers of a type in which their products are exact."""
+    return np.frombuffer(binary, WHOLE[exact]).reshape(-1, width).astype(exact)
 
 
 def best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +51,8 @@ def top_inner_products(vectors: DataFrame, k: int = 5, pivots: int = 32,
     ``vectors`` has vec_id, vector (array of whole numbers) and is_query; every other row is
     a candidate.  Rows without an id or vector take no part, rows repeating an id count
     once, and shorter vectors end in zeros.  Pivots are a fixed-size sample; every row is
-    indexed, so results are exact whatever the sample.
+    indexed, so results are exact whatever the sample.  Products must fit a long.  A vector far
+    longer than the others leaves results right, but the index then excludes little.
     """
     spark = vectors.sparkSession
     vectors = vectors.filter("vec_id is not null and vector is not null").dropDuplicates(["vec_id"])
@@ -56,10 +60,12 @@ def top_inner_products(vectors: DataFrame, k: int = 5, pivots: int = 32,
     width, longest = vectors.agg(F.max(F.size("vector")), F.max(square)).first()
     if not width:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    if longest >= 2 ** 53:
-        raise ValueError("vectors are too long for exact scores")
+    if longest >= 2 ** 63:
+        raise ValueError("products of these vectors don't fit a long")
+    exact = np.float64 if longest < 2 ** 53 else np.longdouble
+    slack = 1e-6 + 1e-7 * longest ** 0.5  # rounding of distances
     vector = F.concat("vector", F.array_repeat(F.lit(0), F.lit(width) - F.size("vector")))
-    vectors = vectors.select("vec_id", "is_query", vector.cast("array<int>").alias("vector"))
+    vectors = vectors.select("vec_id", "is_query", vector.cast("array<long>").alias("vector"))
     centres = np.array([r.vector for r in vectors.orderBy(F.xxhash64("vec_id")).limit(pivots).collect()], float)
     beyond = np.sqrt(longest - (centres ** 2).sum(axis=1))
 
@@ -73,7 +79,7 @@ def top_inner_products(vectors: DataFrame, k: int = 5, pivots: int = 32,
         for batch in batches:
             if not batch.num_rows:
                 continue
-            whole = np.asarray(batch.column(2).flatten()).astype(np.int32).reshape(-1, width)
+            whole = np.asarray(batch.column(2).flatten()).astype(WHOLE[exact]).reshape(-1, width)
             points = whole.astype(float)
             far = distances(points, np.sqrt(np.maximum(longest - (points ** 2).sum(axis=1), 0)))
             cell = far.argmin(axis=1)
@@ -93,14 +99,14 @@ def top_inner_products(vectors: DataFrame, k: int = 5, pivots: int = 32,
                 ids, far = np.asarray(part.column(0)), np.asarray(part.column(4))
                 packed = b"".join(part.column(2).to_pylist())
                 asked = np.asarray(part.column(1).fill_null(False))
-                points = matrix(packed, width)
+                points = matrix(packed, width, exact)
                 scores = points[asked] @ points.T
                 scores[ids[asked][:, None] == ids] = -np.inf
-                floors = np.full(len(scores), -np.inf)
+                floors = np.full(len(scores), -np.inf, exact)
                 if scores.shape[1] > k:
                     floors = -np.partition(-scores, k - 1, axis=1)[:, k - 1] if len(scores) else floors
                 rows.append((int(cells[a]), far.min(), far.max(), ids.tobytes(), packed, far.tobytes(),
-                             ids[asked].tobytes(), points[asked].astype(np.int32).tobytes(), floors.tobytes()))
+                             ids[asked].tobytes(), points[asked].astype(WHOLE[exact]).tobytes(), floors.tobytes()))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), [
@@ -109,15 +115,16 @@ def top_inner_products(vectors: DataFrame, k: int = 5, pivots: int = 32,
 
     def reach(ids: np.ndarray, queries: np.ndarray, floors: np.ndarray):
         """Distance of each query from the pivots, and how far a better point can be."""
-        radius = np.sqrt(np.maximum((queries ** 2).sum(axis=1) + longest - 2 * floors, 0))
-        return distances(queries, np.zeros(len(ids))), radius * (1 + 1e-9) + 1e-6
+        queries = queries.astype(float)
+        radius = np.sqrt(np.maximum((queries ** 2).sum(axis=1) + longest - 2 * floors.astype(float), 0))
+        return distances(queries, np.zeros(len(ids))), radius * (1 + 1e-9) + slack
 
     def annuli(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each block of queries once for every pivot, with the distances to visit there."""
         for batch in batches:
             for row in batch.to_pylist():
                 ids = np.frombuffer(row["query_ids"], np.int64)
-                far, radius = reach(ids, matrix(row["queries"], width), np.frombuffer(row["floors"]))
+                far, radius = reach(ids, matrix(row["queries"], width, exact), np.frombuffer(row["floors"], exact))
                 yield pa.RecordBatch.from_pydict({
                     "cell": pa.array(range(len(centres)), pa.int32()), "nearest": (far - radius[:, None]).min(axis=0),
                     "farthest": (far + radius[:, None]).max(axis=0),
@@ -128,11 +135,11 @@ def top_inner_products(vectors: DataFrame, k: int = 5, pivots: int = 32,
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1).to_pylist()[0]
                 asked, ids = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["ids"], np.int64)
-                queries, floors = matrix(row["queries"], width), np.frombuffer(row["floors"])
+                queries, floors = matrix(row["queries"], width, exact), np.frombuffer(row["floors"], exact)
                 far, radius = reach(asked, queries, floors)
                 far = far[:, row["cell"]]
                 visit = (far - radius <= row["high"]) & (far + radius >= row["low"])
-                scores = queries[visit] @ matrix(row["vectors"], width).T
+                scores = queries[visit] @ matrix(row["vectors"], width, exact).T
                 scores[(asked[visit][:, None] == ids) | (scores < floors[visit][:, None])] = -np.inf
                 r, c = best(scores, ids, k)
                 yield pa.RecordBatch.from_arrays(

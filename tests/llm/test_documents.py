@@ -73,7 +73,7 @@ def test_near_duplicates_among_texts_with_one_passage(spark, monkeypatch):
 def test_leaks(spark):
     rng = random.Random(5)
     prose = lambda n: [f"w{rng.randint(0, 500)}" for _ in range(n)]
-    items = [(i, " ".join(prose(rng.choice([4, 5, 12, 33, 60]))), "x") for i in range(40)] + [(99, None, ""), (98, "", "")]
+    items = [(i, " ".join(prose(rng.choice([1, 2, 3, 4, 5, 12, 33, 60]))), "x") for i in range(40)] + [(99, None, ""), (98, "", ""), (None, "nobody numbered this", "")]
     docs = []
     for i in range(120):
         text = prose(rng.randint(0, 150))
@@ -82,12 +82,14 @@ def test_leaks(spark):
             part[rng.randrange(len(part))] = "changed" if i % 3 else part[0].upper()
             text[len(text) // 2:len(text) // 2] = part
         docs.append((i, ", ".join(text), "", None, 1))
-    docs += [(200, None, "", 1, 1), (201, "", "", 1, 1), (202, items[7][1] * 300, None, 1, 1), docs[1]]
+    docs += [(200, None, "", 1, 1), (201, "", "", 1, 1), (202, items[7][1] * 300, None, 1, 1), docs[1],
+             (None, "Here, NOBODY numbered this!", "", 1, 1)]
     words = lambda text: re.findall(r"[a-z0-9]+", (text or "").lower())
-    sets = lambda text: {tuple(words(text)[i:i + 5]) for i in range(len(words(text)) - 4)}
-    inside = {d[0]: sets(d[1]) for d in docs}
-    want = {(d, i[0], len(s), len(s & own)) for i in items if (s := sets(i[1])) for d, own in inside.items()
-            if 10 * len(s & own) >= 8 * len(s)}
+    sets = lambda text, n: {tuple(words(text)[i:i + n]) for i in range(len(words(text)) - n + 1)}
+    inside = {n: {d[0]: sets(d[1], n) for d in docs} for n in range(1, 6)}
+    want = {(d, i[0], len(s), len(s & own)) for i in items if (n := min(len(words(i[1])), 5))
+            for s in [sets(i[1], n)] for d, own in inside[n].items() if 10 * len(s & own) >= 8 * len(s)}
+    assert (None, None, 1, 1) in want
     got = decontamination.find_leaks(spark.createDataFrame(docs, SCHEMA),
                                      spark.createDataFrame(items, "item_id long, text string, doc_id string"))
     assert want and {tuple(r)[:4] for r in got.collect()} == want

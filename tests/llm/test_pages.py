@@ -2,6 +2,9 @@
 
 import hashlib
 import os
+import random
+
+import pytest
 
 from fleetlens.llm import html_text, warc
 
@@ -30,6 +33,39 @@ def test_pages_without_landmarks():
     assert html_text.main_text(page) == "\n".join([" ".join(prose.split())] * 2)
 
 
+PARAGRAPH = "Plain words of an article that nobody should lose, whatever stands around it. " * 3
+SHORT = ["One short paragraph has only about fifteen words, which is still enough for a page.",
+         "Another one follows it and has sixteen words, so that the page has some text at all."]
+
+
+@pytest.mark.parametrize("page,texts", [
+    ('<div class="right-sidebar"><article><p>%s</p></article></div>', [PARAGRAPH]),
+    ('<div class="content has-sidebar"><p>%s</p></div>', [PARAGRAPH]),
+    ('<div class="widget"><article><p>%s</p></article></div>', [PARAGRAPH]),
+    ('<main><svg width="1"/><p>%s</p></main>', [PARAGRAPH]),
+    ('<article><div class="entry-header"><h1>%s</h1></div><p>%s</p></article>', ["A heading", PARAGRAPH]),
+    ("<body><p>%s</p><p>%s</p></body>", SHORT)])
+def test_common_layouts_keep_their_article(page, texts):
+    assert html_text.main_text(page % tuple(texts)) == "\n".join(" ".join(t.split()) for t in texts)
+
+
+def test_pages_made_from_known_articles():
+    """Pages made up for the test: any layout around any article gives back the article."""
+    rng = random.Random(6)
+    prose = lambda n: " ".join(rng.choice(["stone", "river", "the", "of", "grey", "bridge"]) for _ in range(n))
+    before = ["", "<nav><a href=a>Home</a> <a href=b>News</a></nav>", '<div class="site-header"><p>%s</p></div>' % prose(12),
+              '<ul class="menu"><li><a href=a>One</a></li></ul>', '<div class="cookie-banner">%s</div>' % prose(20)]
+    around = ["<article>%s</article>", "<main>%s</main>", '<div class="post">%s</div>', '<div id="content" class="no-sidebar">%s</div>',
+              '<div class="sidebar-left"><main>%s</main></div>']
+    after = ["", "<aside><p>%s</p></aside>" % prose(30), "<footer>%s</footer>" % prose(9),
+             '<div class="comments"><p>%s</p></div>' % prose(40), "<script>if (a < b) { c }</script>"]
+    for _ in range(300):
+        blocks = [prose(rng.randint(2, 60)) for _ in range(rng.randint(1, 8))]
+        body = "".join(f"<{tag}>{block}</{tag}>" for block in blocks for tag in [rng.choice(["p", "h2", "blockquote", "li"])])
+        page = rng.choice(before) + rng.choice(before) + rng.choice(around) % body + rng.choice(after) + rng.choice(after)
+        assert html_text.main_text(page) == "\n".join(blocks)
+
+
 def test_extract_odd_rows(spark):
     rows = [(1, "u", PAGE % ("main", "main"), "x"), (1, "u", None, None), (None, None, "", None),
             (2, "v", "<article>" + "<p>word word</p>" * 20_000, None)]

@@ -29,6 +29,14 @@ def test_against_brute_force(spark, dims, spread):
     assert {tuple(r) for r in got.collect()} == brute_force(rows, 5)
 
 
+def test_one_very_long_vector(spark):
+    rng = random.Random(3)
+    rows = [(i, [rng.randint(-99, 99) for _ in range(4)], i % 7 == 0, None) for i in range(200)]
+    rows += [(700, [128_000_001, 3, -5, 999_999_937], True, None), (701, [128_000_000, 3, -5, 999_999_938], False, None)]
+    got = top_inner_products(spark.createDataFrame(rows, SCHEMA), pivots=5, block_rows=40)
+    assert {tuple(r) for r in got.collect()} == brute_force(rows, 5)
+
+
 def test_few_and_no_rows(spark):
     few = spark.createDataFrame([(1, [2], True, None), (2, [3], False, None)], SCHEMA)
     assert [tuple(r) for r in top_inner_products(few).collect()] == [(1, 1, 2, 6)]
