@@ -73,8 +73,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pack the documents into sequences of 1,024 tokens."""
-    return packing.pack_documents(docs, tokens.vocabulary_path())
+    """Pack the documents into sequences of 1,024 tokens.  Pieces carry the row key beside the id."""
+    pieces = packing.pack_documents(by_key(docs), tokens.vocabulary_path()).withColumnRenamed("doc_id", "row_key")
+    return pieces.join(docs.select("row_key", "doc_id"), "row_key").select(
+        "doc_id", *[c for c in pieces.columns if c != "row_key"], "row_key")
 
 
 STAGES = [
