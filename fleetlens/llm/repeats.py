@@ -127,7 +127,7 @@ def shard_pieces(batches: Iterator[pa.RecordBatch], dtype: type):
 
 def repeated_windows(docs: DataFrame, name: str, tokenise: Callable, length: int, gram: int,
                      dtype: type, solve: Callable, merge: Callable,
-                     shard_runs: int = 20_000) -> DataFrame:
+                     shard_runs: int = 4_000) -> DataFrame:
     """(doc_id, text_key, spans): per document the sorted starts [first, last) of windows
     whose token sequence also starts anywhere else.
 
