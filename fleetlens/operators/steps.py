@@ -54,6 +54,13 @@ def change_per_second(series: Sequence[str], multiplier: float = 1.0) -> Step:
     return step
 
 
+def multiplied(factor: float) -> Step:
+    """Multiply numbers; texts that hold none are dropped."""
+    def step(df: DataFrame) -> DataFrame:
+        return df.withColumn("value", F.col("value").try_cast("double") * factor).filter(F.col("value").isNotNull())
+    return step
+
+
 def discard_unchanged_within(series: Sequence[str], heartbeat: int) -> Step:
     """Keep a sample only if its value changed or ``heartbeat`` seconds passed
     since the last kept one."""

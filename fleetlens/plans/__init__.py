@@ -7,7 +7,8 @@ from __future__ import annotations
 import importlib
 from collections.abc import Callable
 
-JOB_MODULES = ["sessions", "locks", "statements", "nodes", "alerts", "catalog", "history", "dumps", "panels", "disks", "collectors", "incidents"]
+JOB_MODULES = ["sessions", "locks", "statements", "nodes", "alerts", "catalog", "history", "dumps", "panels", "disks",
+               "collectors", "incidents", "telemetry", "registry", "lookback", "chains"]
 
 
 def catalog_jobs() -> dict[str, Callable]:

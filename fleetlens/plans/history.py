@@ -16,6 +16,7 @@ from fleetlens.functions.columns import parse_period_seconds, utc_day
 from fleetlens.operators.sequence import CHUNK, day_chunk, in_chunks, with_previous
 from fleetlens.plans.catalog import items_with_hosts
 from fleetlens.session import job_dir
+from fleetlens.sources.store import Store
 from fleetlens.sources.tables import read_table
 
 SAMPLE = ["itemid", "clock", "ns", "value"]
@@ -164,6 +165,23 @@ def merge_latest(table: DataFrame | None, batch: DataFrame) -> DataFrame:
     return top_two(incoming)
 
 
+LATEST_TABLE = ("itemid long, lastclock long, lastns int, lastvalue double, prevclock long, prevns int, "
+                "prevvalue double, bucket int")
+LATEST_BUCKETS = 64
+
+
+def upsert_latest(store: Store, batch: DataFrame) -> bool:
+    """Merge a batch of samples into the stored latest-value table.  Only buckets of items that
+    the batch holds are read and written again."""
+    rows = batch.select(*SAMPLE).filter("itemid is not null").withColumn(
+        "bucket", F.pmod("itemid", F.lit(LATEST_BUCKETS)).cast("int"))
+    touched = [row[0] for row in rows.select("bucket").distinct().collect()]
+    if not touched:
+        return False
+    merged = merge_latest(store.read(only=touched), rows)
+    return store.rewrite(merged.withColumn("bucket", F.pmod("itemid", F.lit(LATEST_BUCKETS)).cast("int")), touched)
+
+
 REPLICATION_LAG_KEY = "pg.replication.lag_sec"
 REPLICATION_LAG_LIMIT = 300.0
 
@@ -266,12 +284,12 @@ def history_retention(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(kept.schema).parquet(path).select("itemid", "clock", "value", "ns")
 
 
-def latest_value_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The latest-value table after merging all of history into an empty table."""
-    table = merge_latest(None, read_table(spark, root, "history"))
-    path = job_dir(spark, "latest_values")
-    table.write.parquet(path)
-    return spark.read.parquet(path).select(*LATEST_COLUMNS)
+def latest_value_upsert(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The latest-value table after merging the folder's history into it; ``path`` names the table
+    of earlier runs."""
+    store = Store(spark, path or job_dir(spark, "latest_values"), LATEST_TABLE, "bucket")
+    upsert_latest(store, read_table(spark, root, "history"))
+    return store.read().select(*LATEST_COLUMNS)
 
 
 def replication_lag_trend(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,8 @@ from fleetlens.functions.columns import clean_error_text, map_code_labels
 from fleetlens.operators.sequence import (
     CHUNK, day_chunk, in_chunks, with_halo, with_last_non_null, with_previous,
 )
+from fleetlens.session import job_dir
+from fleetlens.sources.samples import append_by_day
 from fleetlens.sources.tables import read_table
 
 POLL_KEY = ["host", "clock"]
@@ -100,6 +102,35 @@ def trailing_windows(health: DataFrame, short: int = 300, long: int = 960) -> Da
     return out.filter(~F.col("_fl_context")).drop("_fl_context")
 
 
+def taken_entries(entries: DataFrame, run_key: list[str], heartbeat: int) -> DataFrame:
+    """The (run, chunk, idx) at which each run's chain enters its chunks.
+
+    ``entries`` has for each possible entry its clock ``enter`` and the clock ``exit`` of the last
+    sample kept in that chunk.  The chain goes on at the first entry ``heartbeat`` seconds later."""
+    node = F.struct("_chunk", "idx")
+    empty = F.lit(None).cast(entries.select(node).schema[0].dataType)
+    # Looking ahead in time is looking back along negated clocks.
+    places = entries.select(*run_key, (-F.col("enter")).alias("_t"), F.lit(0).alias("_asks"),
+                            (-F.col("idx")).alias("_nth"), node.alias("_to"), empty.alias("_from"))
+    asks = entries.select(*run_key, (-F.col("exit") - heartbeat).alias("_t"), F.lit(1).alias("_asks"),
+                          (F.col("_chunk") * 2 ** 31 + F.col("idx")).alias("_nth"), empty.alias("_to"), node.alias("_from"))
+    found = with_last_non_null(places.unionByName(asks), run_key, ["_t", "_asks", "_nth"], ["_to"], day_chunk("_t"))
+    links = found.filter(F.col("_from").isNotNull() & F.col("prev__to").isNotNull()).select(
+        *run_key, "_from", F.col("prev__to.value").alias("_to")).checkpoint()
+
+    taken = entries.groupBy(*run_key).agg(F.min(node).alias("_at"), F.count_distinct("_chunk").alias("_chunks")).checkpoint()
+    longest = taken.agg(F.max("_chunks")).first()[0] or 1
+    taken, reach = taken.select(*run_key, "_at"), 1
+    while reach < longest:
+        ahead = taken.withColumnRenamed("_at", "_from").join(links, [*run_key, "_from"])
+        taken = taken.unionByName(ahead.select(*run_key, F.col("_to").alias("_at"))).checkpoint()
+        reach *= 2
+        if reach < longest:
+            onward = links.select(*run_key, F.col("_from").alias("_to"), F.col("_to").alias("_end"))
+            links = links.join(onward, [*run_key, "_to"]).select(*run_key, "_from", F.col("_end").alias("_to")).checkpoint()
+    return taken.select(*run_key, "_at.*")
+
+
 def heartbeat_keep(series: DataFrame, heartbeat: int = HEARTBEAT_SECONDS,
                    keys=("host", "key"), order=("clock",), chunk_seconds: int = 86400) -> DataFrame:
     """Keep a sample when its value differs from the last kept one or ``heartbeat``
@@ -112,8 +143,8 @@ def heartbeat_keep(series: DataFrame, heartbeat: int = HEARTBEAT_SECONDS,
     1. per (run, chunk), for every sample the chain could enter the chunk at (those
        in its first ``heartbeat`` seconds and the first one after), the clock at
        which the chain would leave the chunk;
-    2. per run, a fold over these small chunk tables in time order picks the real
-       entry of every chunk (its size is chunks x entry points, not samples);
+    2. each of these entries leads to one entry of a later chunk, and following such
+       links in steps that double in length marks the entries that the chain takes;
     3. per (run, chunk), the kept samples are expanded from that entry.
 
     No step holds more than one chunk of one series' samples.
@@ -147,26 +178,10 @@ def heartbeat_keep(series: DataFrame, heartbeat: int = HEARTBEAT_SECONDS,
     chunks = chunks.withColumn("_table", F.transform(entries, lambda i: F.struct(
         i.alias("idx"), pts[i]["clock"].alias("enter"), chain_exit(i).alias("exit")))).checkpoint()
 
-    choice_type = "array<struct<chunk:bigint,idx:int>>"
-    folded = chunks.groupBy(*run_key).agg(
-        F.array_sort(F.collect_list(F.struct("_chunk", "_table"))).alias("_chunks"))
-
-    def step(acc, c):
-        fits = F.filter(c["_table"], lambda x: x["enter"] >= acc["last"] + h)
-        pick = F.when(acc["last"].isNull(), F.get(c["_table"], 0)).otherwise(F.get(fits, 0))
-        chosen = F.array_append(acc["picks"], F.struct(
-            c["_chunk"].cast("bigint").alias("chunk"),
-            F.coalesce(pick["idx"], F.lit(-1)).alias("idx")))
-        return F.struct(chosen.alias("picks"),
-                        F.coalesce(pick["exit"], acc["last"]).alias("last"))
-
-    picks = folded.select(*run_key, F.explode(F.aggregate(
-        "_chunks", F.struct(F.array().cast(choice_type).alias("picks"),
-                            F.lit(None).cast("bigint").alias("last")), step)["picks"])
-        .alias("p")).select(*run_key, F.col("p.chunk").alias("_chunk"), F.col("p.idx").alias("_idx"))
-
-    chosen = chunks.drop("_table").join(picks, [*run_key, "_chunk"]).filter(F.col("_idx") >= 0)
-    i = F.col("_idx")
+    entries = chunks.select(*run_key, "_chunk", F.inline("_table"))
+    picks = taken_entries(entries, run_key, heartbeat)
+    chosen = chunks.drop("_table").join(picks, [*run_key, "_chunk"])
+    i = F.col("idx")
     kept = F.aggregate(
         F.slice(pts, i + 2, n),
         F.struct(F.array(pts[i]).alias("kept"), pts[i]["clock"].alias("last")),
@@ -211,6 +226,12 @@ def node_documents(polls: DataFrame) -> DataFrame:
                         .alias("document"))
 
 
+def _stored_by_day(samples: DataFrame, job: str) -> DataFrame:
+    path = job_dir(samples.sparkSession, job)
+    append_by_day(samples, path)
+    return samples.sparkSession.read.schema(samples.schema).parquet(path).select(*samples.columns)
+
+
 # ---------------------------------------------------------------- jobs
 
 def cluster_health(spark: SparkSession, root: str) -> DataFrame:
@@ -240,13 +261,13 @@ def discard_unchanged(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replica_status_collection(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each node is in recovery, as a 0/1 series per host."""
-    return recovery_series(load_polls(spark, root))
+    """Whether each node is in recovery, as a 0/1 series per host, stored by day."""
+    return _stored_by_day(recovery_series(load_polls(spark, root)), "replica_status")
 
 
 def node_document_collection(spark: SparkSession, root: str) -> DataFrame:
-    """The node health document of every probe, as stored by the collector."""
-    return node_documents(load_polls(spark, root))
+    """The node health document of every probe, stored by day."""
+    return _stored_by_day(node_documents(load_polls(spark, root)), "node_documents")
 
 
 JOBS = ["cluster_health", "state_labels", "value_changes", "trailing_aggregate",

@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetlens.functions.columns import bool_to_decimal
-from fleetlens.plans.alerts import FAILED_MEMBER_WINDOW, RULES, STATE_WINDOW
+from fleetlens.plans.alerts import FAILED_MEMBER_WINDOW, RULES, STATE_WINDOW, ancestors
 from fleetlens.plans.alerts import NO_DATA_SECONDS as ALERT_SILENCE
 from fleetlens.plans.catalog import NODE_DOCUMENT, named_items
 from fleetlens.plans.collectors import session_reports
 from fleetlens.plans.disks import COUNTERS, RATE_COLUMNS, counter_fields, is_monitored_device
 from fleetlens.plans.dumps import HEARTBEAT_KEYS, fan_out_node_documents
-from fleetlens.plans.history import COUNTER_TYPE, split_landed_samples
+from fleetlens.plans.history import (
+    COUNTER_TYPE, LATEST_COLUMNS, LATEST_TABLE, split_landed_samples, upsert_latest,
+)
 from fleetlens.plans.nodes import HEARTBEAT_SECONDS, node_health
 from fleetlens.plans.sessions import SESSION_COLUMNS, distinct_sessions
+from fleetlens.sources.store import Store
 from fleetlens.streaming.runtime import (
     EVENT_TS, LATENESS_SECONDS, batch_folder_sink, load_state, read_appended, read_upserted,
     save_state, with_event_time,
@@ -163,40 +166,24 @@ def read_disk_rates(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------ latest values
 
-LATEST_SCHEMA = ("itemid bigint, lastclock bigint, lastns int, lastvalue double, "
-                 "prevclock bigint, prevvalue double")
-LATEST_OUT = LATEST_SCHEMA + ", _deleted boolean, _seq bigint"
-
-
-def _latest_state(key, frames, state):
-    itemid = key[0]
-    if _is_tick(itemid):
-        return
-    top = [tuple(r) for r in load_state(state, [])]
-    seen = set(top)
-    for pdf in frames:
-        seen.update(zip(pdf["clock"].astype(int).tolist(), pdf["ns"].astype(int).tolist(),
-                        pdf["value"].astype(float).tolist()))
-    new_top = sorted(seen, reverse=True)[:2]
-    if new_top == top:
-        return
-    save_state(state, [list(r) for r in new_top])
-    last = new_top[0]
-    prev = new_top[1] if len(new_top) > 1 else (None, None, None)
-    yield pd.DataFrame([{"itemid": itemid, "lastclock": last[0], "lastns": last[1],
-                         "lastvalue": last[2], "prevclock": prev[0], "prevvalue": prev[2],
-                         "_deleted": False, "_seq": 0}]).astype({"prevclock": "Int64"})
+def start_latest_value_stream(samples: DataFrame, out: str, checkpoint: str, trigger: dict):
+    """Upsert of the latest and previous sample per item as samples arrive.  Merging a micro-batch
+    twice changes nothing, and only its items' part of the table is written again."""
+    table = Store(samples.sparkSession, out, LATEST_TABLE, "bucket")
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            upsert_latest(table, batch)
+        finally:
+            batch.unpersist()
 
-def start_latest_value_stream(samples: DataFrame, out: str, checkpoint: str, trigger: dict):
-    """Upsert of the latest and previous sample per item as samples arrive."""
-    table = samples.groupBy("itemid").applyInPandasWithState(
-        _latest_state, LATEST_OUT, "s string", "update", GroupStateTimeout.NoTimeout)
-    return [_start(table, out, checkpoint, trigger, mode="update")]
+    return [samples.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+            .trigger(**trigger).start()]
 
 
 def read_latest_values(spark: SparkSession, out: str) -> DataFrame:
-    return read_upserted(spark, out, LATEST_SCHEMA, ["itemid"])
+    return Store(spark, out, LATEST_TABLE, "bucket").read().select(*LATEST_COLUMNS)
 
 
 # ------------------------------------------------------------ silences
@@ -398,14 +385,16 @@ PROBLEM_OUT = PROBLEM_SCHEMA + ", _deleted boolean, _seq bigint"
 
 def _alert_state(rules, no_data: int, short: int, long: int):
     meta = {r.name: r for r in rules}
-    gate = "monitoring_broken"
+    above = {r.name: ancestors(r.name, rules) for r in rules}
+    # A rule is judged after all that can suppress it.
+    ordered = sorted(meta, key=lambda name: len(above[name]))
 
     def step(key, frames, state):
         host = key[0]
         if _is_tick(host):
             return
         st = load_state(state, {"last": None, "recent": [], "prev_visible": None,
-                                "prev_config": None, "open": {}, "gate_at_last": False,
+                                "prev_config": None, "open": {},
                                 "silence_open": None, "buf": []})
         buf = {r[0]: r for r in map(tuple, st["buf"])}
         for pdf in frames:
@@ -421,19 +410,23 @@ def _alert_state(rules, no_data: int, short: int, long: int):
         out = []
 
         def emit(rule, start, end, suppressed):
-            r = meta[rule]
-            out.append((host, rule, start, end, r.priority, r.team, suppressed))
+            if rule in meta:
+                r = meta[rule]
+                out.append((host, rule, start, end, r.priority, r.team, suppressed))
+
+        def suppressed(rule):
+            return any(other in opened for other in above.get(rule, ()))
 
         last, recent, opened = st["last"], st["recent"], st["open"]
         for clock, h_state, visible, failed, mon, config in ready:
             if last is not None and clock <= last:
                 continue
             if last is not None and clock - last > no_data:
-                emit("no_node_data", last + no_data, clock, st["gate_at_last"])
+                emit("no_node_data", last + no_data, clock, suppressed("no_node_data"))
             recent = [r for r in recent if r[0] > clock - long] + [[clock, h_state, failed, mon]]
             evals = {}
             window = [r for r in recent if r[0] > clock - short]
-            evals[gate] = max(r[3] for r in window) == 0
+            evals["monitoring_broken"] = max(r[3] for r in window) == 0
             if h_state is not None:
                 evals["agent_down"] = max(r[1] for r in window if r[1] is not None) == 0
             if failed is not None:
@@ -447,21 +440,20 @@ def _alert_state(rules, no_data: int, short: int, long: int):
                 evals["config_changed"] = (st["prev_config"] is not None
                                            and config != st["prev_config"])
                 st["prev_config"] = config
-            for rule in [gate] + [r for r in evals if r != gate]:
+            for rule in [r for r in ordered if r in evals]:
                 flag = evals[rule]
                 if flag and rule not in opened:
-                    sup = rule != gate and gate in opened
+                    sup = suppressed(rule)
                     opened[rule] = [clock, sup]
                     emit(rule, clock, None, sup)
                 elif not flag and rule in opened:
                     start, sup = opened.pop(rule)
                     emit(rule, start, clock, sup)
             last = clock
-            st["gate_at_last"] = gate in opened
             st["silence_open"] = None
         if last is not None and st["silence_open"] is None and wm >= (last + no_data) * 1000:
             st["silence_open"] = last + no_data
-            emit("no_node_data", last + no_data, None, st["gate_at_last"])
+            emit("no_node_data", last + no_data, None, suppressed("no_node_data"))
         st.update(last=last, recent=recent, open=opened, buf=[list(r) for r in rest])
         save_state(state, st)
         wake = [r[0] * 1000 for r in rest]
@@ -477,15 +469,15 @@ def _alert_state(rules, no_data: int, short: int, long: int):
     return step
 
 
-def start_alert_stream(polls: DataFrame, out: str, checkpoint: str, trigger: dict):
-    """The six cluster rules evaluated per host as probe results arrive; problems
-    are upserted by host, rule and start, with dependency suppression."""
+def start_alert_stream(polls: DataFrame, out: str, checkpoint: str, trigger: dict, rules=RULES):
+    """The cluster rules of a rule set evaluated per host as probe results arrive; problems
+    are upserted by host, rule and start, and suppressed as the rules depend on each other."""
     health = node_health(polls, keep=("config",))
     rows = with_event_time(health).select(
         "host", "clock", "state", "visible_members", "failed_members", "monitoring_state",
         "config", EVENT_TS)
     problems = rows.groupBy("host").applyInPandasWithState(
-        _alert_state(RULES, ALERT_SILENCE, STATE_WINDOW, FAILED_MEMBER_WINDOW), PROBLEM_OUT,
+        _alert_state(rules, ALERT_SILENCE, STATE_WINDOW, FAILED_MEMBER_WINDOW), PROBLEM_OUT,
         "s string", "append", GroupStateTimeout.EventTimeTimeout)
     return [_start(problems, out, checkpoint, trigger)]
 
