@@ -119,6 +119,7 @@ def fetch(docs: DataFrame, wanted: DataFrame, tokenise: Callable, length: int,
 def shard_pieces(batches: Iterator[pa.RecordBatch], dtype: type):
     """From rows sorted by key and shard: (key, run, shard, size, tokens, bounds) of several
     whole groups at a time, so a solver always sees a group's shard in one piece."""
+    pa.default_memory_pool().release_unused()  # what earlier work left in this Python worker
     for table in whole_groups(batches, [0, 2]):
         data, starts = utf8(table.column(4))
         yield [np.asarray(table.column(k)) for k in range(4)] + [
