@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.session import job_dir
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 NO_ID = -(1 << 63)
 
 _BASE = 0x9E3779B97F4A7C15
