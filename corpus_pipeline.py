@@ -17,6 +17,9 @@ from fleetlens.llm import decontamination, near_duplicates, packing, quality, su
 from fleetlens.llm.texts import read_corpus, sized, stored
 
 
+ROWS_PER_BATCH = 1000
+
+
 def distinct_rows(docs: DataFrame) -> DataFrame:
     """Remove rows that repeat another in every column.  Only rows whose id occurs more than
     once are compared, so the other texts are not shuffled."""
@@ -36,7 +39,11 @@ def by_key(docs: DataFrame) -> DataFrame:
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, root: str, threshold: float = 0.7) -> DataFrame:
     """Keep documents that the quality classifier scores at ``threshold`` or more,
-    once each, and give them their row keys."""
+    once each, and give them their row keys.
+
+    Python workers hold a batch of whole texts at a time, so this first stage sets the session's
+    Arrow batches to fewer rows than Spark's default."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     docs = distinct_rows(docs).withColumn("row_key", F.monotonically_increasing_id())
     labels = quality.learning_rows(read_corpus(spark, root, "labels"))
     scored = quality.score_quality(docs, labels, keep=tuple(docs.columns))
