@@ -79,16 +79,20 @@ def cut_documents(docs: DataFrame, vocabulary_file: str, capacity: int, end_id:
 
 
 def pack_documents(docs: DataFrame, vocabulary_file: str, capacity: int = 1024, end_id: int = 0,
-                   buckets: int = 64) -> DataFrame:
+                   rows_per_bucket: int = 250_000) -> DataFrame:
     """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
 
     Every token of every document lies in exactly one piece, and pieces fill each sequence
     from 0 without gaps.  A null or empty text is its end token alone; repeated rows are
     packed as documents of their own; a null id stays null.
     """
-    pieces = stored(cut_documents(docs, vocabulary_file, capacity, end_id), "packing-pieces").withColumn(
-        "bucket", F.pmod(F.xxhash64("doc_id", "start"), F.lit(buckets)))
-    # Ranks within a length are numbered bucket by bucket, so a common length spreads out.
+    pieces = stored(cut_documents(docs, vocabulary_file, capacity, end_id), "packing-pieces")
+    # Ranks within a length are numbered bucket by bucket.  A length gets as many buckets as its
+    # pieces need, so that a common one, such as that of full pieces, spreads out.
+    needed = pieces.groupBy("length").agg(F.ceil(F.count("*") / rows_per_bucket).alias("buckets"))
+    needed = docs.sparkSession.createDataFrame(needed.collect(), "length long, buckets long")  # capacity rows at most
+    pieces = pieces.join(F.broadcast(needed), "length").withColumn(
+        "bucket", F.pmod(F.xxhash64("doc_id", "start"), "buckets"))
     counts = pieces.groupBy("length", "bucket").agg(F.count("*").alias("n")).collect()
     histogram, before = defaultdict(int), []
     for length, bucket, n in sorted(counts):
@@ -99,7 +103,7 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, capacity: int = 1024,
     before = spark.createDataFrame(before, "length long, bucket long, before long")
     order = Window.partitionBy("length", "bucket").orderBy("doc_id", "start")
     ranked = (pieces.withColumn("nth", F.row_number().over(order) - 1)
-              .join(F.broadcast(before), ["length", "bucket"])  # at most capacity * buckets rows
+              .join(F.broadcast(before), ["length", "bucket"])  # a row for each bucket
               .withColumn("rank", F.col("before") + F.col("nth")))
     # Each length splits at most one pattern and opens at most one, so places are bounded too.
     return ranked.join(F.broadcast(places), "length").filter("rank >= first and rank < last").select(

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.texts import (BLOCK_BYTES, keyed_texts, mix, powers, prefix_sums, row_groups, signed,
-                                 span_hashes, stored, utf8, whole_groups)
+                                 sized, span_hashes, stored, utf8, whole_groups)
 
 SLICE = BLOCK_BYTES
+FOUND_ROWS = 200_000  # with their spans, at most some 100 MB in a broadcast
 RUNS = "key long, run long, doc_id long, text_key long, start long, size int"
 PIECES = "key long, run long, shard int, size int, tokens binary"
 FOUND = "key long, run long, first int, last int"
@@ -136,18 +137,19 @@ def repeated_windows(docs: DataFrame, name: str, tokenise: Callable, length: int
     ``merge(windows)`` finds those repeated between the shards of one key.
     """
     runs = stored(list_runs(docs, tokenise, length, gram), f"{name}-runs")
-    shared = runs.groupBy("key").agg(F.count("*").alias("n"), F.min("run").alias("lo"),
-                                     F.max("run").alias("hi")).filter("n > 1")
-    shared = stored(runs.join(shared.select("key", (F.col("lo") < F.col("hi")).alias("mixed")), "key"),
-                    f"{name}-shared")
+    # One passage may be in very many documents, so runs are not shuffled by key while the
+    # table of shared keys can be broadcast; a stored table lets Spark split hot keys beyond that.
+    keys = stored(runs.groupBy("key").agg(F.count("*").alias("n"), F.min("run").alias("lo"), F.max("run").alias("hi"))
+                  .filter("n > 1").select("key", (F.col("lo") < F.col("hi")).alias("mixed")), f"{name}-keys")
+    shared = stored(runs.join(sized(keys), "key"), f"{name}-shared")
     mixed = shared.filter("mixed")
-    one = mixed.groupBy("key", "run").agg(
+    one = stored(mixed.groupBy("key", "run").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "start", "size")).alias("at"))
-    per_key = one.groupBy("key").agg(F.count("*").alias("distinct"))
-    one = stored(one.join(per_key, "key").select(
-        "key", "run", "n", "at.*", F.when(F.col("distinct") > shard_runs, F.pmod(
-            "run", F.ceil(F.col("distinct") / shard_runs))).otherwise(-1).cast("int").alias("shard")),
-        f"{name}-distinct")
+        .select("key", "run", "n", "at.*"), f"{name}-distinct")
+    crowded = stored(one.groupBy("key").agg(F.count("*").alias("distinct")).filter(
+        F.col("distinct") > shard_runs), f"{name}-crowded")
+    one = one.join(sized(crowded), "key", "left").withColumn("shard", F.coalesce(F.pmod(
+        "run", F.ceil(F.col("distinct") / shard_runs)), F.lit(-1)).cast("int")).drop("distinct")
 
     pieces = fetch(docs, one, tokenise, length, dtype)
     dealt = pieces.repartition("key", "shard").sortWithinPartitions("key", "shard")
@@ -171,18 +173,18 @@ def repeated_windows(docs: DataFrame, name: str, tokenise: Callable, length: int
                 names=["key", "run", "shard", "start", "window"])
 
     found = dealt.mapInArrow(inside, FOUND)
-    if not one.filter("shard >= 0").isEmpty():
+    if not crowded.isEmpty():
         split = dealt.filter("shard >= 0").mapInArrow(listed, WINDOWS)
         found = found.union(merge(split).select(
             "key", "run", F.col("start").alias("first"), (F.col("start") + 1).alias("last")))
     whole = F.array(F.struct(F.lit(0).alias("first"), F.col("size").alias("last")))
     found = found.groupBy("key", "run").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    found = one.join(found, ["key", "run"], "left").select(
+    found = stored(one.join(found, ["key", "run"], "left").select(
         "key", "run", F.when(F.col("n") > 1, whole).otherwise(F.col("spans")).alias("spans")
-    ).filter("spans is not null")
+    ).filter("spans is not null"), f"{name}-found")
 
     every = (shared.filter("not mixed").withColumn("spans", whole)
-             .unionByName(mixed.join(found, ["key", "run"])))
+             .unionByName(mixed.join(sized(found, FOUND_ROWS), ["key", "run"])))
     return every.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list(F.transform(
         "spans", lambda s: F.struct((F.col("start") + s["first"]).alias("first"),
                                     (F.col("start") + s["last"]).alias("last"))))).alias("spans"))

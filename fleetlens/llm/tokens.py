@@ -104,7 +104,8 @@ class Lengths(dict):
 
 def frequent_lengths(texts: DataFrame, vocabulary, entries: int, sample_rows: int) -> list[tuple]:
     """(pre-token, token count) of the most frequent pre-tokens in a sample of at most about
-    ``sample_rows`` texts.  It only decides what is looked up fast, never a result."""
+    ``sample_rows`` texts, counted where the texts are read.  It only decides what is looked up
+    fast, never a result."""
     rows = texts.count()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,10 +115,12 @@ def frequent_lengths(texts: DataFrame, vocabulary, entries: int, sample_rows: in
                 for part in slices(text):
                     seen.update(PLAIN_SPLIT.findall(part))
         pieces = [p for p, _ in seen.most_common(entries) if not re.search(RARE, p)]
-        yield pa.RecordBatch.from_pydict({"piece": pieces, "n": [len(encode(p)) for p in pieces]})
+        yield pa.RecordBatch.from_pydict({"piece": pieces, "n": [len(encode(p)) for p in pieces],
+                                          "seen": [seen[p] for p in pieces]})
 
     sample = texts.sample(min(1.0, sample_rows / max(rows, 1)), seed=7)
-    return [tuple(r) for r in sample.coalesce(1).mapInArrow(count, "piece string, n long").collect()]
+    counted = sample.mapInArrow(count, "piece string, n long, seen long").groupBy("piece", "n").agg(F.sum("seen").alias("seen"))
+    return [tuple(r) for r in counted.orderBy(F.desc("seen"), "piece").limit(entries).select("piece", "n").collect()]
 
 
 def count_tokens(docs: DataFrame, vocabulary_file: str, entries: int = 100_000,
