@@ -54,8 +54,10 @@ def test_every_common_character_splits_as_in_the_library(library):
         assert tokens.PLAIN_SPLIT.findall(text) == want, hex(code)
 
 
-def test_packing_round_trip(docs, library):
-    rows = packing.pack_documents(docs, tokens.vocabulary_path(), capacity=64).collect()
+@pytest.mark.parametrize("rows_per_bucket", [3, 250_000])
+def test_packing_round_trip(docs, library, rows_per_bucket):
+    rows = packing.pack_documents(docs, tokens.vocabulary_path(), capacity=64,
+                                  rows_per_bucket=rows_per_bucket).collect()
     whole, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         whole[r.doc_id].append(r)
