@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import (
@@ -13,7 +15,7 @@ from fleetlens.functions.columns import (
 from fleetlens.operators.intervals import problem_intervals, silences
 from fleetlens.plans.disks import device_rates, monitored_devices, parse_stat_lines
 from fleetlens.plans.history import per_second_rates
-from fleetlens.plans.locks import find_lock_waits, trace_root_blockers
+from fleetlens.plans.locks import find_lock_waits, lock_graph, trace_root_blockers
 from fleetlens.plans.nodes import heartbeat_keep, trailing_windows
 from fleetlens.schemas import ACTIVITY_SNAPSHOTS, LOCK_SNAPSHOTS
 
@@ -149,16 +151,41 @@ def test_lock_waits_fellow_waiters_and_prepared(spark):
     assert granted == [(2, 1), (3, 1)]
 
 
+def _roots(spark, locks, sessions):
+    members, roots = trace_root_blockers(lock_graph(locks, sessions).checkpoint())
+    rows = members.join(roots, ["host", "snapshot_ts", "queue"]).collect()
+    return sorted((r.host, r.blocked_pid, r.root_pid, r.depth) for r in rows)
+
+
 def test_root_blockers_chain_and_cycle(spark):
-    edges = spark.createDataFrame(
-        [("h", T0, 1, 2), ("h", T0, 2, 3), ("h", T0, 1, 4), ("h", T0, 4, 3),
-         ("h", T0, 7, 8), ("h", T0, 8, 7), ("g", T0, 1, 9)],
-        "host string, snapshot_ts timestamp, blocked_pid int, blocking_pid int")
-    got = sorted((r.host, r.blocked_pid, r.root_pid, r.depth)
-                 for r in trace_root_blockers(edges).collect())
+    edges = [("h", 1, 2), ("h", 2, 3), ("h", 1, 4), ("h", 4, 3), ("h", 7, 8), ("h", 8, 7), ("g", 1, 9)]
+    locks = sessions = None
+    for n, (host, blocked, blocking) in enumerate(edges):
+        lock = _locks(spark, [(blocked, False, n), (blocking, True, n)]).withColumn("host", F.lit(host))
+        locks = lock if locks is None else locks.union(lock)
+    sessions = _sessions(spark, range(10))
+    got = _roots(spark, locks, sessions.union(sessions.withColumn("host", F.lit("g"))))
     assert got == [("g", 1, 9, 1), ("h", 1, 3, 2), ("h", 2, 3, 1), ("h", 4, 3, 1)]
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_root_blockers_follow_all_pairs(spark, seed):
+    """Sessions that hold what they wait for, wait for several locks, or left the snapshot."""
+    rng = random.Random(seed)
+    rows = [(rng.choice([None, *range(14)]), rng.random() < 0.5, rng.randrange(9)) for _ in range(28)]
+    present = set(range(12))
+    nexts = {p: {q for w, g, o in rows if w == p and not g for q, held, at in rows
+                 if held and at == o and q in present and q != p} for p in present}
+    want = []
+    for start in present:
+        level, seen, depth = {start}, {start}, 0
+        while level:
+            want += [("h", start, p, depth) for p in level if depth and not nexts[p]]
+            level, depth = {q for p in level for q in nexts[p]} - seen, depth + 1
+            seen |= level
+    assert _roots(spark, _locks(spark, rows), _sessions(spark, sorted(present))) == sorted(want)
+
+
 def test_preprocess_chain(spark):
     from fleetlens.operators.steps import (
         boolean_to_decimal, change_per_second, discard_unchanged_within, json_path, preprocess,
