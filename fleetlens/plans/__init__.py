@@ -8,7 +8,7 @@ import importlib
 from collections.abc import Callable
 
 JOB_MODULES = ["sessions", "locks", "statements", "nodes", "alerts", "catalog", "history", "dumps", "panels", "disks",
-               "collectors", "incidents", "telemetry", "registry", "lookback", "chains"]
+               "collectors", "incidents", "telemetry", "registry", "lookback", "chains", "trends"]
 
 
 def catalog_jobs() -> dict[str, Callable]:

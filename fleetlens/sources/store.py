@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # the folder of rows whose partition value is null
 LOG = "version long, run string, folder string, added array<string>, replaced array<string>, position long"
 
 
@@ -59,18 +60,26 @@ class Store:
         """The current rows; of partitions from ``first`` to ``last``, or those in ``only``, when given.
         Other partitions aren't even listed."""
         bounds = [str(v) if v is not None else None for v in (first, last)]
-        wanted = None if only is None else {str(v) for v in only}
+        wanted = None if only is None else {NO_VALUE if v is None else str(v) for v in only}
         paths = [path for value, parts in sorted(self.folders().items()) for path in parts
                  if (wanted is None or value in wanted) and (first is None or value >= bounds[0])
                  and (last is None or value <= bounds[1])]
-        types = StructType.fromDDL(self.schema)
-        if not paths:
-            return self.spark.createDataFrame([], types)
-        rows = self.spark.read.schema(types).option("basePath", f"{self.path}/rows").parquet(*paths).select(types.names)
+        rows = self._rows(paths)
         if first is not None:
             rows = rows.filter(F.col(self.partition) >= F.lit(first))
         return rows if last is None else rows.filter(F.col(self.partition) <= F.lit(last))
 
+    def read_run(self, run: str) -> DataFrame:
+        """The rows that one run wrote."""
+        return self._rows([f"{self.path}/rows/run={done['folder']}/{self.partition}={value}"
+                           for done in self.log() if done["run"] == run for value in done["added"]])
+
+    def _rows(self, paths: list[str]) -> DataFrame:
+        types = StructType.fromDDL(self.schema)
+        if not paths:
+            return self.spark.createDataFrame([], types)
+        return self.spark.read.schema(types).option("basePath", f"{self.path}/rows").parquet(*paths).select(types.names)
+
     def append(self, rows: DataFrame, run: str | None = None, position: int | None = None) -> bool:
         """Add rows as the run named ``run``; False if there was nothing to do."""
         return self._commit(rows, [], run, position)

@@ -5,6 +5,8 @@ functions read the resulting tables."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +16,14 @@ from fleetlens.functions.columns import bool_to_decimal
 from fleetlens.plans.alerts import FAILED_MEMBER_WINDOW, RULES, STATE_WINDOW, ancestors
 from fleetlens.plans.alerts import NO_DATA_SECONDS as ALERT_SILENCE
 from fleetlens.plans.catalog import NODE_DOCUMENT, named_items
-from fleetlens.plans.collectors import session_reports
+from fleetlens.plans.collectors import Collector, Snapshots, collect_metrics, session_reports
 from fleetlens.plans.disks import COUNTERS, RATE_COLUMNS, counter_fields, is_monitored_device
 from fleetlens.plans.dumps import HEARTBEAT_KEYS, fan_out_node_documents
 from fleetlens.plans.history import (
     COUNTER_TYPE, LATEST_COLUMNS, LATEST_TABLE, split_landed_samples, upsert_latest,
 )
 from fleetlens.plans.nodes import HEARTBEAT_SECONDS, node_health
-from fleetlens.plans.sessions import SESSION_COLUMNS, distinct_sessions
+from fleetlens.plans.sessions import SCOPE, distinct_sessions
 from fleetlens.sources.store import Store
 from fleetlens.streaming.runtime import (
     EVENT_TS, LATENESS_SECONDS, batch_folder_sink, load_state, read_appended, read_upserted,
@@ -333,45 +335,54 @@ def read_node_series(spark: SparkSession, out: str) -> DataFrame:
 REPORT_SCHEMA = "host string, snapshot_ts timestamp, key string, clock bigint, value string"
 
 
-def start_session_reports_stream(sessions: DataFrame, locks: DataFrame, out: str,
-                                 checkpoint: str, trigger: dict,
-                                 lateness: int = LATENESS_SECONDS):
-    """The four packed reports of each snapshot, emitted once the watermark shows
-    the snapshot complete; late rows of an emitted snapshot are dropped."""
-    lock_cols = locks.columns
-    s = sessions.select("host", "snapshot_ts", F.struct(*SESSION_COLUMNS).alias("s"),
-                        F.lit(None).cast(locks.select(F.struct(*lock_cols)).schema[0].dataType)
-                        .alias("l"))
-    lk = locks.select("host", "snapshot_ts",
-                      F.lit(None).cast(sessions.select(F.struct(*SESSION_COLUMNS))
-                                       .schema[0].dataType).alias("s"),
-                      F.struct(*lock_cols).alias("l"))
-    scopes = (s.unionByName(lk).withWatermark("snapshot_ts", f"{lateness} seconds")
-              .groupBy("host", "snapshot_ts")
-              .agg(F.collect_list("s").alias("ss"), F.collect_list("l").alias("ls")))
+def start_snapshot_stream(tables: dict[str, DataFrame], report: Callable[[Snapshots], DataFrame], out: str,
+                          checkpoint: str, trigger: dict, lateness: int = LATENESS_SECONDS):
+    """Run ``report`` once over each snapshot, when the watermark shows it complete.
+
+    ``tables`` holds the arriving sessions, locks and statements, under these names.  Rows that
+    arrive after their snapshot was reported are dropped.
+    """
+    kinds = {name: rows.select(F.struct(*rows.columns)).schema[0].dataType for name, rows in tables.items()}
+    arriving = None
+    for name, rows in tables.items():
+        part = rows.select(*SCOPE, *[
+            (F.struct(*rows.columns) if other == name else F.lit(None).cast(kind)).alias(other)
+            for other, kind in kinds.items()])
+        arriving = part if arriving is None else arriving.unionByName(part)
+    complete = arriving.withWatermark("snapshot_ts", f"{lateness} seconds").groupBy(*SCOPE).agg(
+        *[F.collect_list(name).alias(name) for name in tables])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         done = batch.filter(F.col("host").isNotNull()).persist()
+        # Reports read the rows of a snapshot several times; unpack them once.
+        rows = {name: done.select(F.explode(name).alias("r")).select("r.*") for name in tables}
+        rows = {name: (distinct_sessions(part) if name == "sessions" else part.dropDuplicates()).persist()
+                for name, part in rows.items()}
         try:
-            if done.isEmpty():
-                return
-            # The four reports read the snapshot rows several times; unpack once.
-            sess = distinct_sessions(done.select(F.explode("ss").alias("r")).select("r.*")) \
-                .persist()
-            lks = done.select(F.explode("ls").alias("r")).select("r.*").persist()
-            try:
-                session_reports(sess, lks).write.mode("overwrite") \
-                    .parquet(f"{out}/batch={batch_id:012d}")
-            finally:
-                sess.unpersist()
-                lks.unpersist()
+            if not done.isEmpty():
+                report(Snapshots(**rows)).write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
         finally:
-            done.unpersist()
+            for part in (*rows.values(), done):
+                part.unpersist()
 
-    return [scopes.writeStream.outputMode("append").foreachBatch(write)
+    return [complete.writeStream.outputMode("append").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start()]
 
 
+def start_session_reports_stream(sessions: DataFrame, locks: DataFrame, out: str,
+                                 checkpoint: str, trigger: dict,
+                                 lateness: int = LATENESS_SECONDS):
+    """The four packed reports of each complete snapshot."""
+    return start_snapshot_stream({"sessions": sessions, "locks": locks},
+                                 lambda s: session_reports(s.sessions, s.locks), out, checkpoint, trigger, lateness)
+
+
+def start_collector_stream(tables: dict[str, DataFrame], collectors: list[Collector], out: str,
+                           checkpoint: str, trigger: dict, lateness: int = LATENESS_SECONDS):
+    """User reports of each complete snapshot, packed as ``collect_metrics`` packs them."""
+    return start_snapshot_stream(tables, lambda s: collect_metrics(s, collectors), out, checkpoint, trigger, lateness)
+
+
 def read_session_reports(spark: SparkSession, out: str) -> DataFrame:
     return read_appended(spark, out, REPORT_SCHEMA)
 

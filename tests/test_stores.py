@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.plans import chains, disks, dumps, history, lookback, panels, registry, telemetry
+from fleetlens.plans import chains, disks, dumps, history, lookback, panels, registry, telemetry, trends
 from fleetlens.plans.catalog import ACTIVITY_DUMP, STATEMENT_DUMP
 from fleetlens.session import job_dir
 from fleetlens.sources.store import Store
@@ -181,3 +181,32 @@ def test_other_chains(spark):
     samples = spark.createDataFrame(rows, "host string, key string, item string, clock long, ns int, value string")
     out = chains.apply_chains(samples, [chains.Chain("k", (("times", 10.0),)), chains.Chain("unused", (), True)])
     assert {(r.clock, r.value) for r in out.collect()} == {(0, 10.0), (10, 30.0), (30, 20.0), (50, 70.0)}
+
+
+def trends_of(df) -> dict:
+    mean = lambda x: None if x is None else pytest.approx(x, rel=1e-9, nan_ok=True)
+    return {(r.itemid, r.clock): (r.num, r.value_min, mean(r.value_avg), r.value_max) for r in df.collect()}
+
+
+def test_late_samples_correct_their_hour(spark):
+    """Samples in any division, repeated and late, with missing values and clocks."""
+    rng = random.Random(5)
+    rows = [(rng.randrange(4), rng.choice([None, *range(0, 4 * 86400, 977)]), 0, rng.choice([None, 0.5, 2.0, -7.25]))
+            for _ in range(600)]
+    landed = lambda part: spark.createDataFrame(part, "itemid long, clock long, ns int, value double")
+    samples, kept = trends.open_stores(spark, job_dir(spark, "test_trends"))
+    for n, part in enumerate((rows[:300], rows[200:450], rows[400:])):
+        assert trends.add_samples(samples, landed(part), f"run {n}")
+        assert n == 1 or trends.update_trends(samples, kept) == (1 if n == 0 else 2)  # one update was left out
+    assert not trends.add_samples(samples, landed(rows)) and trends.update_trends(samples, kept) == 0
+    assert trends_of(trends.read_trends(kept)) == trends_of(history.hourly_rollup(landed(rows)))
+    assert trends_of(trends.read_trends(kept, 86400)) == trends_of(history.hourly_rollup(landed(rows), 86400))
+
+    before = kept.folders()
+    trends.add_samples(samples, landed([(1, 86400, 5, 99.0)]))
+    trends.update_trends(samples, kept)
+    assert [day for day, parts in kept.folders().items() if parts != before.get(day)] == ["1970-01-02"]
+
+
+def test_trend_store_equals_trends(spark, sf0001):
+    assert trends_of(trends.trend_store(spark, sf0001)) == trends_of(history.hourly_trends(spark, sf0001))
