@@ -1,10 +1,12 @@
-"""Removal of word sequences that a corpus repeats, by prefix-partitioned suffix trees.
-
-Suffixes are partitioned by a prefix of ten words; a partition that one task should not
-hold gets the longest useful prefix instead, the whole window, where counting decides.
-Every other partition grows its subtree level by level: the nodes at a depth are the word
-sequences of that length with at least two places.  Nodes at the window length or deeper
-are the repeats.  ``repeats`` explains how suffixes are dealt out.
+"""Removal of word sequences that a corpus repeats, by partitioned suffix trees.
+
+Filing every suffix under its first words would ship each word of the corpus many times.
+So only some suffixes are filed under their first ten words: in each window, the one whose
+first ten words hash lowest.  The windows around it travel with it as one run; ``repeats``
+explains how.  Each partition grows its subtree level by level: the nodes at a depth are the
+word sequences of that length with at least two places.  Nodes at the window length or deeper
+are the repeats.  In a partition that one task should not hold, suffixes are filed under their
+whole window instead, where counting decides.
 """
 
 from __future__ import annotations

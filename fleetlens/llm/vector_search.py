@@ -4,7 +4,11 @@ Vectors get one more component that makes all of them equally long.  Distances t
 as inner products do, and obey the triangle inequality.  Each vector is keyed by its
 nearest pivot and its distance from it; sorted by that key, blocks of vectors are annuli
 around a pivot.  A query first searches its own annulus, which bounds the score it has to
-beat.  Of the other annuli it visits only those that can hold a point that near.
+beat.  Of the other annuli it visits only those that can hold a point that near, and each
+visit tightens the bound for the next.
+
+The index is cut into shards of sorted keys.  A pivot with very many vectors has several
+shards, so queries and annuli meet by shard and pivot, not by pivot alone.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.texts import read_corpus, stored
 
+SHARD_BYTES = 32 << 20
+REMEMBERED = 256  # blocks of queries whose best scores a task keeps
 KEYED = "vec_id long, is_query boolean, vector binary, cell int, distance double"
 BLOCKS = ("cell int, low double, high double, ids binary, vectors binary, distances binary, "
           "query_ids binary, queries binary, floors binary")
@@ -43,25 +49,28 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.nd
     return row[keep], column[keep]
 
 
-def top_inner_products(vectors: DataFrame, k: int = 5, pivots: int = 32,
+def top_inner_products(vectors: DataFrame, k: int = 5, pivots: int | None = None,
                        block_rows: int = 2048) -> DataFrame:
     """The ``k`` rows with the highest inner product for each query, as query_id, rank
     (from 1), vec_id and score; ties go to the smaller vec_id.
 
     ``vectors`` has vec_id, vector (array of whole numbers) and is_query; every other row is
     a candidate.  Rows without an id or vector take no part, rows repeating an id count
-    once, and shorter vectors end in zeros.  Pivots are a fixed-size sample; every row is
-    indexed, so results are exact whatever the sample.  Products must fit a long.  A vector far
+    once, and shorter vectors end in zeros.  Pivots are a sample of the rows, by default 32 to
+    1,024 of them, growing with the square root of their number; every row is indexed, so
+    results are exact whatever the sample.  Products must fit a long.  A vector far
     longer than the others leaves results right, but the index then excludes little.
     """
     spark = vectors.sparkSession
     vectors = vectors.filter("vec_id is not null and vector is not null").dropDuplicates(["vec_id"])
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-    width, longest = vectors.agg(F.max(F.size("vector")), F.max(square)).first()
+    rows, width, longest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
     if not width:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     if longest >= 2 ** 63:
         raise ValueError("products of these vectors don't fit a long")
+    pivots = pivots or min(max(32, round(rows ** 0.5 / 8)), 1024)
+    shards = max(spark.sparkContext.defaultParallelism, -(-rows * width * 4 // SHARD_BYTES))
     exact = np.float64 if longest < 2 ** 53 else np.longdouble
     slack = 1e-6 + 1e-7 * longest ** 0.5  # rounding of distances
     vector = F.concat("vector", F.array_repeat(F.lit(0), F.lit(width) - F.size("vector")))
@@ -120,38 +129,55 @@ def top_inner_products(vectors: DataFrame, k: int = 5, pivots: int = 32,
         return distances(queries, np.zeros(len(ids))), radius * (1 + 1e-9) + slack
 
     def annuli(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block of queries once for every pivot, with the distances to visit there."""
+        """Each block of queries once for every part of the index that it has to visit, with the
+        distances to visit there."""
         for batch in batches:
             for row in batch.to_pylist():
                 ids = np.frombuffer(row["query_ids"], np.int64)
                 far, radius = reach(ids, matrix(row["queries"], width, exact), np.frombuffer(row["floors"], exact))
-                yield pa.RecordBatch.from_pydict({
-                    "cell": pa.array(range(len(centres)), pa.int32()), "nearest": (far - radius[:, None]).min(axis=0),
-                    "farthest": (far + radius[:, None]).max(axis=0),
-                    **{c: [row[c]] * len(centres) for c in ("query_ids", "queries", "floors")}})
+                nearest, farthest = (far - radius[:, None]).min(axis=0), (far + radius[:, None]).max(axis=0)
+                visit = np.flatnonzero((nearest[cells] <= highs) & (farthest[cells] >= lows))
+                for part in np.split(visit, range(32, len(visit), 32)):
+                    yield pa.RecordBatch.from_pydict({
+                        "shard": shard_of[part], "cell": cells[part], "nearest": nearest[cells[part]],
+                        "farthest": farthest[cells[part]],
+                        **{c: pa.array([row[c]] * len(part), pa.binary()) for c in ("query_ids", "queries", "floors")}})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[bytes, np.ndarray] = {}  # the k best scores of each query in this task
         for batch in batches:
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1).to_pylist()[0]
                 asked, ids = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["ids"], np.int64)
-                queries, floors = matrix(row["queries"], width, exact), np.frombuffer(row["floors"], exact)
+                if row["query_ids"] not in seen:
+                    if len(seen) == REMEMBERED:
+                        seen.clear()
+                    seen[row["query_ids"]] = np.full((len(asked), k), -np.inf, exact)
+                top = seen[row["query_ids"]]
+                floors = np.maximum(np.frombuffer(row["floors"], exact), top.min(axis=1))
+                queries = matrix(row["queries"], width, exact)
                 far, radius = reach(asked, queries, floors)
                 far = far[:, row["cell"]]
-                visit = (far - radius <= row["high"]) & (far + radius >= row["low"])
+                visit = np.flatnonzero((far - radius <= row["high"]) & (far + radius >= row["low"]))
                 scores = queries[visit] @ matrix(row["vectors"], width, exact).T
                 scores[(asked[visit][:, None] == ids) | (scores < floors[visit][:, None])] = -np.inf
+                top[visit] = -np.partition(-np.hstack([top[visit], scores]), k - 1, axis=1)[:, :k]
                 r, c = best(scores, ids, k)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(asked[visit][r]), pa.array(ids[c]), pa.array(scores[r, c].astype(np.int64))],
                     names=["query_id", "vec_id", "score"])
 
-    index = stored(vectors.mapInArrow(key, KEYED).repartitionByRange("cell", "distance", "vec_id")
-                   .sortWithinPartitions("cell", "distance").mapInArrow(block, BLOCKS), "vector-index")
+    index = stored(vectors.mapInArrow(key, KEYED).repartitionByRange(shards, "cell", "distance", "vec_id")
+                   .sortWithinPartitions("cell", "distance").mapInArrow(block, BLOCKS)
+                   .withColumn("shard", F.spark_partition_id()), "vector-index")
+    # What each shard holds around each pivot: at most a row for every shard and every pivot.
+    parts = index.groupBy("shard", "cell").agg(F.min("low"), F.max("high")).collect()
+    shard_of, cells = np.array([r[:2] for r in parts], np.int32).reshape(-1, 2).T
+    lows, highs = np.array([r[2:] for r in parts], float).reshape(-1, 2).T
     queries = index.filter(F.octet_length("query_ids") > 0).select("query_ids", "queries", "floors").mapInArrow(
-        annuli, "cell int, nearest double, farthest double, query_ids binary, queries binary, floors binary")
-    blocks = index.select("cell", "low", "high", "ids", "vectors")
-    hits = blocks.join(queries, "cell").filter("nearest <= high and farthest >= low").mapInArrow(search, HITS)
+        annuli, "shard int, cell int, nearest double, farthest double, query_ids binary, queries binary, floors binary")
+    blocks = index.select("shard", "cell", "low", "high", "ids", "vectors")
+    hits = blocks.join(queries, ["shard", "cell"]).filter("nearest <= high and farthest >= low").mapInArrow(search, HITS)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
