@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.texts import read_corpus, stored
+from fleetlens.llm.texts import read_corpus, sized, stored
 from fleetlens.session import job_dir
 
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
@@ -62,10 +62,11 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = 1000,
     pages = pages.select(F.col("page_id").cast("long"), "url", html.cast("binary").alias("payload"),
                          F.sha1(html.cast("binary")).alias("digest"),
                          F.octet_length(html).cast("long").alias("size"))
-    keepers = (pages.filter(F.col("size") >= least_revisit).groupBy("digest")
-               .agg(F.max("page_id").alias("keeper"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    # Only digests are shuffled to find equal payloads; pages are written where they are read.
+    keepers = stored(pages.filter(F.col("size") >= least_revisit).groupBy("digest").agg(
+        F.max("page_id").alias("keeper"), F.count("*").alias("n")).filter("n > 1").drop("n"), "warc-repeated")
     refers_to = F.when((F.col("size") >= least_revisit) & (F.col("page_id") != F.col("keeper")), F.col("keeper"))
-    pages = pages.join(keepers, "digest", "left").select(
+    pages = pages.join(sized(keepers), "digest", "left").select(
         "page_id", "url", F.when(refers_to.isNull(), F.col("payload")).alias("payload"), "digest", "size",
         refers_to.alias("refers_to"))
 
@@ -211,10 +212,25 @@ def describe(path: str, first: int, last: int, found: dict | str) -> tuple:
             digest, size, payload)
 
 
+def all_records(archives: DataFrame, found: DataFrame) -> DataFrame:
+    """The records in ``found``, a stored result of ``read_archives``.  They must be as many as
+    ``archives`` says were written; if not, the error tells where the first gaps are."""
+    written = archives.agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]
+    records = found.filter("problem is null")
+    read = records.count()
+    if read != written:
+        gaps = found.filter("problem is not null").select("path", "first", "last", "problem").limit(10).collect()
+        raise RuntimeError(f"read {read} of {written} records; gaps: " + "; ".join(
+            f"{g.path} bytes {g['first']} to {g['last']}, {g.problem}" for g in gaps))
+    return records
+
+
 def archive_report(spark: SparkSession, root: str) -> DataFrame:
-    """Archive every page, read the archives back, and report what each record holds."""
+    """Archive every page, read the archives back, and report what each record holds.  Records
+    and gaps are stored without their payloads, so every gap stays on record."""
     archives = write_archives(read_corpus(spark, root, "pages"), job_dir(spark, "warc"))
+    found = stored(read_archives(deal_out(archives)).drop("payload"), "warc-records")
     page = lambda column: F.regexp_extract(column, PAGE.pattern, 1).try_cast("long")
-    return read_archives(deal_out(archives)).filter("problem is null").select(
+    return all_records(archives, found).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"))

@@ -99,6 +99,29 @@ def test_archive_round_trip(spark, tmp_path):
     assert warc.read_archives(write(spark, tmp_path, rows[:0])).count() == 0
 
 
+def test_archive_report(spark, tmp_path):
+    long = "x" * 1200
+    rows = [(1, "u", long), (2, None, "short"), (3, "u", long), (4, "u", None), (5, "u", "short"), (None, "u", "no id")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = sorted(map(tuple, warc.archive_report(spark, str(tmp_path)).collect()), key=str)
+    assert got == sorted([
+        (i, len(html or ""), hashlib.sha1((html or "").encode()).hexdigest(),
+         "revisit" if i == 1 else "response", 3 if i == 1 else None) for i, _, html in rows], key=str)
+
+
+def test_lost_records_are_reported(spark, tmp_path):
+    """One archive is damaged on purpose."""
+    archives = write(spark, tmp_path, [(i, "u", f"page {i}", None) for i in range(20)])
+    assert warc.all_records(archives, warc.read_archives(archives)).count() == 20
+    path = archives.filter("records > 1").first().path.removeprefix("file://")
+    with open(path, "r+b") as file:
+        file.write(b"\0" * 50)
+    found = warc.read_archives(archives)
+    assert found.filter("problem is null").count() == 19
+    with pytest.raises(RuntimeError, match="read 19 of 20 records; gaps: .*bytes 0 to"):
+        warc.all_records(archives, found)
+
+
 def test_salvage_of_damaged_archives():
     """The archives are made up and damaged on purpose."""
     plain = [warc.record(i, "u", os.urandom(300), "", 300, None, "now") for i in range(6)]
