@@ -3,6 +3,8 @@
 Shipping every suffix of a corpus would multiply it, so windows are first filed under the
 smallest hash among the short grams they contain.  Equal windows have equal grams, so they
 meet under the same key, and neighbouring windows that share a gram travel as one *run*.
+Text with a short period ("ha ha ha") gives one run after the other with the same windows;
+they travel as one row that says how many *times* the run follows itself.
 
 * A key with a single run has no repeat.  This settles most of a corpus by one count.
 * A key whose runs are all the same text is repeated throughout, without any comparison.
@@ -26,7 +28,7 @@ from fleetlens.llm.texts import (BLOCK_BYTES, keyed_texts, mix, powers, prefix_s
 
 SLICE = BLOCK_BYTES
 FOUND_ROWS = 200_000  # with their spans, at most some 100 MB in a broadcast
-RUNS = "key long, run long, doc_id long, text_key long, start long, size int"
+RUNS = "key long, run long, doc_id long, text_key long, start long, size int, times int"
 PIECES = "key long, run long, shard int, size int, tokens binary"
 FOUND = "key long, run long, first int, last int"
 WINDOWS = "key long, run long, shard int, start int, window long"
@@ -44,7 +46,7 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs_of(tokens: np.ndarray, bounds: np.ndarray, length: int, gram: int):
-    """Runs of neighbouring windows under one key: (row, key, run hash, start, size).
+    """Runs of neighbouring windows under one key: (row, key, run hash, start, size, times).
 
     ``bounds`` cuts ``tokens`` into rows; no window crosses a cut.  Very long rows are
     worked through in slices that overlap by one window, so memory stays bounded.
@@ -68,8 +70,14 @@ def runs_of(tokens: np.ndarray, bounds: np.ndarray, length: int, gram: int):
         edges = np.append(np.flatnonzero(new | ~whole), n)
         a, size = edges[:-1], np.diff(edges)
         a, size = a[whole[a]], size[whole[a]]
+        text = span_hashes(sums, a, a + size + length - 1)
+        first = np.ones(len(a), bool)
+        first[1:] = (text[1:] != text[:-1]) | (a[1:] != a[:-1] + size[:-1])
+        first = np.flatnonzero(first)
+        times = np.diff(np.append(first, len(a)))
+        a, size, text = a[first], size[first], text[first]
         row = np.searchsorted(bounds, a + lo, "right") - 1
-        yield row, key[a], span_hashes(sums, a, a + size + length - 1), a + lo - bounds[row], size
+        yield row, key[a], text, a + lo - bounds[row], size, times
 
 
 def list_runs(docs: DataFrame, tokenise: Callable, length: int, gram: int) -> DataFrame:
@@ -78,12 +86,13 @@ def list_runs(docs: DataFrame, tokenise: Callable, length: int, gram: int) -> Da
             data, starts = utf8(batch.column(2))
             for lo, hi in row_groups(starts):
                 tokens, bounds = tokenise(data[starts[lo]:starts[hi]], starts[lo:hi + 1] - starts[lo])
-                for row, key, text, start, size in runs_of(tokens, bounds, length, gram):
+                for row, key, text, start, size, times in runs_of(tokens, bounds, length, gram):
                     row = pa.array(row + lo)
                     yield pa.RecordBatch.from_arrays(
                         [signed(key), signed(text), batch.column(0).take(row),
-                         batch.column(1).take(row), pa.array(start), pa.array(size.astype(np.int32))],
-                        names=["key", "run", "doc_id", "text_key", "start", "size"])
+                         batch.column(1).take(row), pa.array(start), pa.array(size.astype(np.int32)),
+                         pa.array(times.astype(np.int32))],
+                        names=["key", "run", "doc_id", "text_key", "start", "size", "times"])
 
     return keyed_texts(docs).mapInArrow(run, RUNS)
 
@@ -139,12 +148,12 @@ def repeated_windows(docs: DataFrame, name: str, tokenise: Callable, length: int
     runs = stored(list_runs(docs, tokenise, length, gram), f"{name}-runs")
     # One passage may be in very many documents, so runs are not shuffled by key while the
     # table of shared keys can be broadcast; a stored table lets Spark split hot keys beyond that.
-    keys = stored(runs.groupBy("key").agg(F.count("*").alias("n"), F.min("run").alias("lo"), F.max("run").alias("hi"))
+    keys = stored(runs.groupBy("key").agg(F.sum("times").alias("n"), F.min("run").alias("lo"), F.max("run").alias("hi"))
                   .filter("n > 1").select("key", (F.col("lo") < F.col("hi")).alias("mixed")), f"{name}-keys")
     shared = stored(runs.join(sized(keys), "key"), f"{name}-shared")
     mixed = shared.filter("mixed")
     one = stored(mixed.groupBy("key", "run").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "start", "size")).alias("at"))
+        F.sum("times").alias("n"), F.min(F.struct("doc_id", "text_key", "start", "size")).alias("at"))
         .select("key", "run", "n", "at.*"), f"{name}-distinct")
     crowded = stored(one.groupBy("key").agg(F.count("*").alias("distinct")).filter(
         F.col("distinct") > shard_runs), f"{name}-crowded")
@@ -185,9 +194,11 @@ def repeated_windows(docs: DataFrame, name: str, tokenise: Callable, length: int
 
     every = (shared.filter("not mixed").withColumn("spans", whole)
              .unionByName(mixed.join(sized(found, FOUND_ROWS), ["key", "run"])))
+    # A run that follows itself is repeated throughout, so its span reaches to the last time.
+    end = F.col("start") + (F.col("times") - 1) * F.col("size")
     return every.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list(F.transform(
         "spans", lambda s: F.struct((F.col("start") + s["first"]).alias("first"),
-                                    (F.col("start") + s["last"]).alias("last"))))).alias("spans"))
+                                    (end + s["last"]).alias("last"))))).alias("spans"))
 
 
 def spans(repeated: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -74,6 +74,15 @@ def split_shards(monkeypatch, module, shard_runs):
                         lambda *a: repeats.repeated_windows(*a, shard_runs=shard_runs))
 
 
+def test_text_with_a_short_period_makes_few_runs(spark):
+    texts = ["y " * 5000, "Is it so. " * 400, "x" * 3000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    runs = repeats.list_runs(docs, lambda data, starts: (data, starts), 200, 64).collect()
+    assert len(runs) < 20
+    for i, text in enumerate(texts):
+        assert sum(r.size * r.times for r in runs if r.doc_id == i) == len(text) - 199
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert suffix_arrays.remove_repeated_bytes(empty).count() == 0
